@@ -89,3 +89,9 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, root))
         sc.addPyFile(target)
         _shipped.add(key)
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared work folder (cuts lineage, survives executor loss)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
