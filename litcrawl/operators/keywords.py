@@ -113,9 +113,9 @@ def keyword_scores(terms: DataFrame, sentences: DataFrame, max_n: int = 3) -> Da
                      *[f"s{i}" for i in range(max_n)]).distinct()
     ts = scores.select("pmid", "term", "tf", "s")
     for i in range(max_n):
-        kws = kws.join(ts.select("pmid", F.col("term").alias(f"t{i}"), F.col("s").alias(f"S{i}"),
+        kws = kws.join(ts.select("pmid", F.col("term").alias(f"t{i}"), F.col("s").alias(f"ts{i}"),
                                  F.col("tf").alias(f"tf{i}")), ["pmid", f"t{i}"], "left")
-    bigrams = (terms.where("is_word & right is not null").groupBy("pmid", "term", "right")
+    bigrams = (terms.where(F.col("is_word") & F.col("right").isNotNull()).groupBy("pmid", "term", "right")
                .agg(F.count(F.lit(1)).alias("bc")))
     kws = (kws.join(bigrams.select("pmid", F.col("term").alias("t0"), F.col("right").alias("t1"),
                                    F.col("bc").alias("b01")), ["pmid", "t0", "t1"], "left")
@@ -126,8 +126,8 @@ def keyword_scores(terms: DataFrame, sentences: DataFrame, max_n: int = 3) -> Da
     for i in range(max_n):
         present = F.col(f"t{i}").isNotNull()
         is_content = present & ~F.col(f"s{i}")
-        prod = prod * F.when(is_content, F.col(f"S{i}")).otherwise(1.0)
-        total = total + F.when(is_content, F.col(f"S{i}")).otherwise(0.0)
+        prod = prod * F.when(is_content, F.col(f"ts{i}")).otherwise(1.0)
+        total = total + F.when(is_content, F.col(f"ts{i}")).otherwise(0.0)
     if max_n >= 3:
         p = (F.coalesce(F.col("b01"), F.lit(0)) / F.col("tf0")) * (F.coalesce(F.col("b12"), F.lit(0)) / F.col("tf1"))
         interior = (F.col("n") == 3) & F.col("s1")

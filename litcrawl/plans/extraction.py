@@ -179,3 +179,10 @@ def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.005)
     """HyperLogLog estimate of the number of distinct author names on parsed pages."""
     names = extract_articles(spark, root).select(F.explode("authors").alias("authorname"))
     return names.agg(F.approx_count_distinct("authorname", rsd).cast("long").alias("authors"))
+
+
+# --- reference SQL (DuckDB dialect) over tables registered as views ----------------------
+
+TERM_SEARCH_URLS_SQL = """
+SELECT term, 'https://lit.example/?term=' || replace(term, ' ', '%20') || '&page=1' AS url FROM stored_terms
+"""

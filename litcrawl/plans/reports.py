@@ -304,3 +304,166 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     links = _t(spark, root, "stored_links")
     nodes = _t(spark, root, "stored_authors").select("authorid").unionByName(links.select("authorid"))
     return connected_components(nodes, links, materialize)
+
+
+# --- reference SQL (DuckDB dialect) for the reports above, over tables registered as views ----------
+
+QUEUE_STATE_COUNTS_SQL = """
+SELECT CASE WHEN q.ranyn IS NULL THEN 'unknown' WHEN q.ranyn THEN 'done'
+            WHEN s.pmid IS NULL THEN 'pending' ELSE 'stored_unflagged' END AS state,
+       count(*) AS articles
+FROM article_queue q LEFT JOIN (SELECT DISTINCT pmid FROM stored_articles) s ON s.pmid = q.pmid
+GROUP BY 1
+"""
+
+REPEATED_STORED_ARTICLES_SQL = """
+SELECT pmid, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT title, website_url, abstract, joi FROM stored_articles d
+                              WHERE d.pmid = a.pmid)) AS distinct_rows,
+       count(*) FILTER (WHERE title IS NULL AND abstract IS NULL) AS null_rows
+FROM stored_articles a GROUP BY pmid HAVING count(*) > 1
+"""
+
+AUTHOR_ARTICLE_COUNTS_SQL = """
+SELECT a.authorid, a.authorname, count(DISTINCT l.pmid) AS articles, count(l.pmid) AS links
+FROM stored_authors a LEFT JOIN stored_links l ON l.authorid = a.authorid
+GROUP BY a.authorid, a.authorname
+"""
+
+COAUTHOR_SHARED_ARTICLES_SQL = """
+WITH l AS (SELECT DISTINCT pmid, authorid FROM stored_links)
+SELECT a.authorid AS author_a, b.authorid AS author_b, count(*) AS shared
+FROM l a JOIN l b ON a.pmid = b.pmid AND a.authorid < b.authorid
+GROUP BY 1, 2
+"""
+
+TERM_QUEUE_COVERAGE_SQL = """
+SELECT q.term, count(*) AS queued, count(*) FILTER (WHERE q.ranyn) AS done,
+       count(*) FILTER (WHERE q.ranyn IS NULL) AS unknown, count(s.pmid) AS stored
+FROM article_queue q LEFT JOIN (SELECT DISTINCT pmid FROM stored_articles) s ON s.pmid = q.pmid
+GROUP BY q.term
+"""
+
+ORPHAN_LINKS_SQL = """
+SELECT l.pmid, l.authorid, l.copies,
+       CASE WHEN s.pmid IS NULL AND a.authorid IS NULL THEN 'both'
+            WHEN s.pmid IS NULL THEN 'article' ELSE 'author' END AS missing
+FROM (SELECT pmid, authorid, count(*) AS copies FROM stored_links GROUP BY 1, 2) l
+LEFT JOIN (SELECT DISTINCT pmid FROM stored_articles) s ON s.pmid = l.pmid
+LEFT JOIN (SELECT DISTINCT authorid FROM stored_authors) a ON a.authorid = l.authorid
+WHERE s.pmid IS NULL OR a.authorid IS NULL
+"""
+
+FLAG_MISMATCHES_SQL = """
+SELECT q.pmid, q.ranyn,
+       CASE WHEN q.ranyn AND s.pmid IS NULL THEN 'flagged_not_stored' ELSE 'stored_not_flagged' END AS issue
+FROM article_queue q LEFT JOIN (SELECT DISTINCT pmid FROM stored_articles) s ON s.pmid = q.pmid
+WHERE (q.ranyn AND s.pmid IS NULL) OR (coalesce(NOT q.ranyn, true) AND s.pmid IS NOT NULL)
+"""
+
+PENDING_ARTICLES_SQL = """
+SELECT pmid, url, term FROM article_queue
+WHERE ranyn = false AND pmid NOT IN (SELECT pmid FROM stored_articles WHERE pmid IS NOT NULL)
+"""
+
+NEXT_PENDING_ARTICLE_SQL = """
+SELECT pmid, url FROM article_queue
+WHERE ranyn = false AND pmid NOT IN (SELECT pmid FROM stored_articles WHERE pmid IS NOT NULL)
+ORDER BY pmid COLLATE "binary" LIMIT 1
+"""
+
+STORED_ARTICLES_SQL = "SELECT title, website_url, abstract, pmid, joi FROM stored_articles"
+
+QUEUE_NOT_DOWNLOADED_SQL = "SELECT pmid, url, term, ranyn FROM article_queue WHERE ranyn = false"
+
+DAILY_FETCH_OUTCOMES_SQL = """
+WITH f AS (
+  SELECT DISTINCT 'search' AS kind, fetch_id, status, html IS NOT NULL AS has_html, fetched_at FROM search_pages
+  UNION ALL
+  SELECT DISTINCT 'article', fetch_id, status, html IS NOT NULL, fetched_at FROM article_pages)
+SELECT kind, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS fetches,
+       count(*) FILTER (WHERE status = 200 AND has_html) AS ok,
+       count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS http_error,
+       count(*) FILTER (WHERE status IS NULL) AS request_error
+FROM f GROUP BY 1, 2
+"""
+
+MOST_FETCHED_URLS_SQL = """
+WITH f AS (SELECT DISTINCT url, fetch_id, status, html IS NOT NULL AS has_html, fetched_at FROM article_pages),
+u AS (SELECT url, count(*) AS fetches, count(*) FILTER (WHERE status = 200 AND has_html) AS ok_fetches,
+             min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched FROM f GROUP BY url)
+SELECT CAST(row_number() OVER (ORDER BY fetches DESC, url COLLATE "binary") AS INTEGER) AS rank,
+       url, fetches, ok_fetches, first_fetched, last_fetched
+FROM u ORDER BY fetches DESC, url COLLATE "binary" LIMIT 20
+"""
+
+LATEST_FETCH_PER_URL_SQL = """
+WITH f AS (SELECT DISTINCT url, fetch_id, status, html IS NOT NULL AS has_html, fetched_at FROM article_pages),
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+             count(*) OVER (PARTITION BY url) AS fetches,
+             count(*) FILTER (WHERE status = 200 AND has_html) OVER (PARTITION BY url) AS ok_fetches FROM f)
+SELECT url, fetch_id, status, fetched_at, fetches, ok_fetches FROM r WHERE rn = 1
+"""
+
+FIRST_SUCCESSFUL_FETCH_SQL = """
+SELECT pmid, fetch_id, fetched_at FROM (
+  SELECT pmid, fetch_id, fetched_at, row_number() OVER (PARTITION BY pmid ORDER BY fetched_at, fetch_id) AS rn
+  FROM article_pages WHERE status = 200 AND html IS NOT NULL) WHERE rn = 1
+"""
+
+SUCCESSFUL_FETCHES_SQL = """
+SELECT DISTINCT fetch_id, pmid, url, fetched_at, html FROM article_pages WHERE status = 200 AND html IS NOT NULL
+"""
+
+REVISED_PAGES_SQL = """
+WITH f AS (SELECT DISTINCT pmid, fetch_id, fetched_at, html FROM article_pages WHERE status = 200 AND html IS NOT NULL),
+firsts AS (SELECT pmid, arg_min(html, (fetched_at, fetch_id)) AS first_html, count(DISTINCT html) AS versions,
+                  count(*) AS ok_fetches FROM f GROUP BY pmid)
+SELECT x.pmid, x.versions, x.ok_fetches, min(f.fetched_at) AS first_change
+FROM firsts x JOIN f ON f.pmid = x.pmid AND f.html <> x.first_html
+WHERE x.versions >= 2 GROUP BY 1, 2, 3
+"""
+
+REPEATEDLY_FETCHED_QUEUE_ITEMS_SQL = """
+WITH ok AS (SELECT url, count(DISTINCT fetch_id) AS ok_fetches FROM article_pages
+            WHERE status = 200 AND html IS NOT NULL GROUP BY url),
+s AS (SELECT pmid, count(*) AS stored_rows FROM stored_articles GROUP BY pmid)
+SELECT q.pmid, q.ranyn, ok.ok_fetches, coalesce(s.stored_rows, 0) AS stored_rows
+FROM article_queue q JOIN ok ON ok.url = q.url LEFT JOIN s ON s.pmid = q.pmid
+WHERE ok.ok_fetches >= 2
+"""
+
+BAD_FETCH_REASONS_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, pmid, url, status, html IS NOT NULL AS has_html, error IS NULL AS no_error
+           FROM article_pages),
+r AS (SELECT fetch_id, pmid, url,
+        CASE WHEN status = 200 AND NOT has_html THEN 'ok_without_body'
+             WHEN coalesce(status <> 200, true) AND has_html THEN 'body_without_ok'
+             WHEN status IS NULL AND no_error THEN 'error_without_text'
+             WHEN NOT regexp_full_match(pmid, '[0-9]+') THEN 'bad_pmid'
+             WHEN url <> 'https://lit.example/' || pmid || '/' THEN 'url_mismatch' END AS reason FROM f)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+QUEUE_URLS_REPLAYED_SQL = """
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC)
+                               AS rn FROM article_pages) WHERE rn = 1)
+SELECT q.url, CASE WHEN l.url IS NULL THEN 404 ELSE l.status END AS status,
+       CASE WHEN l.status = 200 THEN l.html END AS html, l.error, l.fetched_at
+FROM (SELECT DISTINCT url FROM article_queue) q LEFT JOIN latest l ON l.url = q.url
+"""
+
+SEARCH_REQUEST_LOG_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, error, fetched_at FROM search_pages)
+SELECT fetch_id, strftime(timezone('UTC', fetched_at), '%Y-%m-%d %H:%M:%S') AS timestamp, 'INFO' AS level,
+       'Fetching URL: ' || url AS message, 'root' AS logger_name, 'fetch' AS module, NULL::VARCHAR AS exception
+FROM f
+UNION ALL
+SELECT fetch_id, strftime(timezone('UTC', fetched_at), '%Y-%m-%d %H:%M:%S'),
+       CASE WHEN status = 200 THEN 'INFO' WHEN status IS NOT NULL THEN 'WARNING' ELSE 'ERROR' END,
+       CASE WHEN status = 200 THEN 'URL fetched successfully: ' || url
+            WHEN status IS NOT NULL THEN 'Failed to fetch URL: ' || url || ', Status code: ' || status
+            ELSE 'Error fetching URL: ' || url || ', ' || coalesce(error, '') END,
+       'root', 'fetch', NULL::VARCHAR
+FROM f
+"""
