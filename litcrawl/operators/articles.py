@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litcrawl.operators.extract import parse_articles
-from litcrawl.operators.pages import latest_fetch, ok
+from litcrawl.operators.pages import latest_fetch
 
 
 def pending_articles(queue: DataFrame, stored_articles: DataFrame) -> DataFrame:
@@ -27,13 +27,15 @@ def extract_articles(queue: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per queue row: ``pmid, website_url, title, authors, joi, text``.
 
     The page is the latest fetch of the queue URL.  A missing page or a status
-    other than 200 gives NULL ``title``, ``joi`` and ``text`` and no authors.
+    other than 200 gives NULL ``title``, ``joi`` and ``text`` and no authors; a
+    status 200 without a body parses as an empty page.
     Only the needed pages are parsed: the latest fetch per URL is found first
     (map-side combined), then semi-joined to the queue URLs.
     """
     latest = latest_fetch(pages.select("url", "fetch_id", "fetched_at", "status", "html"))
     wanted = queue.select("url").distinct()
-    good = latest.where(ok()).join(wanted, "url", "left_semi").select("url", "html")
+    good = (latest.where(F.col("status") == 200).join(wanted, "url", "left_semi")
+            .select("url", F.coalesce(F.col("html"), F.lit("")).alias("html")))
     parsed = parse_articles(good, keep=("url",))
     return (queue.select("pmid", F.col("url").alias("website_url"))
             .join(parsed, F.col("website_url") == parsed.url, "left")

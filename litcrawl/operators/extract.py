@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from litcrawl.functions import extractors as X
 from litcrawl.functions.text import strip_ws
 from litcrawl.operators.pages import current_pages
-from litcrawl.session import ship_package
+from litcrawl.session import ship_package, spread
 
 _ARROW = {
     StringType(): pa.string(), IntegerType(): pa.int32(), LongType(): pa.int64(),
@@ -61,7 +61,8 @@ def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], pos
     """Apply ``rule(*inputs)`` to every row and emit one row per returned tuple.
 
     Output columns: ``keep`` columns, then ``pos`` (0-based index of the tuple
-    within its row) when ``positions``, then ``fields``.
+    within its row) when ``positions``, then ``fields``.  Rows are spread by
+    ``fetch_id`` (or the first input) so parsing runs in parallel.
     """
     ship_package(pages.sparkSession)
     in_schema = {f.name: f.dataType for f in pages.schema.fields}
@@ -70,6 +71,8 @@ def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], pos
                      + [StructField(n, t) for n, t in fields])
     arrow_schema = _arrow_schema(out)
     cols = list(dict.fromkeys(list(inputs) + list(keep)))
+    key = "fetch_id" if "fetch_id" in pages.columns else cols[0]
+    pages = spread(pages, key)
     fn = partial(_explode_batches, rule=rule, inputs=list(inputs), keep=list(keep),
                  fields=fields, arrow_schema=arrow_schema, positions=positions)
     return pages.select(*cols).mapInArrow(fn, out)

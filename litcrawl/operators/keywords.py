@@ -18,8 +18,9 @@ candidate ``kw`` with non-stopword terms ``t``:
 
 An interior stopword with bigram probability ``p`` (left-to-stopword times
 stopword-to-right) multiplies the product by ``2 - p`` and takes ``1 - p`` off
-the sum.  Lower scores are better.  All of it is joins and aggregates keyed by
-``pmid``, so documents are processed in parallel and none is collected.
+the sum.  Lower scores are better.  Every statistic is a window keyed by
+``pmid``, so documents are processed in parallel without a shuffle and none is
+collected.
 """
 
 from __future__ import annotations
@@ -38,124 +39,125 @@ def default_stopwords(spark) -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def _terms(tokens: DataFrame, stopwords: list[str]) -> DataFrame:
-    w = Window.partitionBy("pmid", "sentence").orderBy("pos")
+def annotate(tokens: DataFrame, stopwords: list[str]) -> DataFrame:
+    """Token rows with every per-term, per-document and per-bigram statistic attached.
+
+    All statistics are window aggregates keyed by ``pmid`` (then term, bigram
+    or sentence).  Tokens come hash-partitioned by ``pmid``, so these windows
+    only sort within partitions: no shuffle, and no document is split.
+    """
+    by_sentence = Window.partitionBy("pmid", "sentence").orderBy("pos")
+    by_term = Window.partitionBy("pmid", "term")
+    by_doc = Window.partitionBy("pmid")
     is_word = ~F.col("token").isin(*list(CONTEXT_CHARS))
     t = tokens.select("pmid", "sentence", "pos", "token", "begin", "end", is_word.alias("is_word"),
                       F.lower("token").alias("term"))
     t = t.withColumn("stop", F.col("term").isin(*stopwords))
-    prev = F.lag(F.when(F.col("is_word"), F.col("term")), 1).over(w)
-    nxt = F.lead(F.when(F.col("is_word"), F.col("term")), 1).over(w)
-    return t.withColumn("left", prev).withColumn("right", nxt)
-
-
-def term_scores(terms: DataFrame, sentences: DataFrame) -> DataFrame:
-    """``(pmid, term, stop, tf, s)``: the YAKE weight of every term."""
-    words = terms.where("is_word")
+    word_term = F.when(F.col("is_word"), F.col("term"))
+    t = t.withColumn("left", F.lag(word_term, 1).over(by_sentence)).withColumn(
+        "right", F.lead(word_term, 1).over(by_sentence))
     first_char = F.substring("token", 1, 1)
-    capitalized = (F.col("pos") > 0) & (first_char == F.upper(first_char)) & (first_char != F.lower(first_char))
     acronym = (F.length("token") > 1) & (F.col("token") == F.upper("token")) & (F.col("token") != F.lower("token"))
-    per = words.groupBy("pmid", "term").agg(
-        F.count(F.lit(1)).alias("tf"), F.first("stop").alias("stop"),
-        F.count(F.when(capitalized & ~acronym, 1)).alias("tf_cap"), F.count(F.when(acronym, 1)).alias("tf_acr"),
-        F.median("sentence").alias("median_sentence"), F.countDistinct("sentence").alias("in_sentences"),
-        F.countDistinct("left").alias("dl_n"), F.count("left").alias("dl_d"),
-        F.countDistinct("right").alias("dr_n"), F.count("right").alias("dr_d"))
-    n_sent = sentences.groupBy("pmid").agg(F.count(F.lit(1)).alias("n_sentences"))
-    doc = per.groupBy("pmid").agg(
-        F.max("tf").alias("max_tf"),
-        F.avg(F.when(~F.col("stop"), F.col("tf"))).alias("mean_tf"),
-        F.stddev_pop(F.when(~F.col("stop"), F.col("tf"))).alias("std_tf"))
-    j = per.join(doc, "pmid").join(n_sent, "pmid")
+    capitalized = ((F.col("pos") > 0) & (first_char == F.upper(first_char)) & (first_char != F.lower(first_char))
+                   & ~acronym)
+    t = (t.withColumn("tf", F.count(F.lit(1)).over(by_term))
+         .withColumn("tf_cap", F.count(F.when(capitalized, 1)).over(by_term))
+         .withColumn("tf_acr", F.count(F.when(acronym, 1)).over(by_term))
+         .withColumn("median_sentence", F.median("sentence").over(by_term))
+         .withColumn("in_sentences", F.size(F.collect_set("sentence").over(by_term)))
+         .withColumn("dl", F.try_divide(F.size(F.collect_set("left").over(by_term)), F.count("left").over(by_term)))
+         .withColumn("dr", F.try_divide(F.size(F.collect_set("right").over(by_term)),
+                                        F.count("right").over(by_term)))
+         .withColumn("bigram_tf", F.count(F.lit(1)).over(Window.partitionBy("pmid", "term", "right"))))
+    content = F.col("is_word") & ~F.col("stop")
+    # mean and population deviation of TF over the document's distinct content terms,
+    # from occurrence rows: a term of frequency tf contributes tf rows of value tf
+    n_terms = F.sum(F.when(content, 1.0 / F.col("tf"))).over(by_doc)
+    occurrences = F.sum(F.when(content, 1.0)).over(by_doc)
+    tf_sq = F.sum(F.when(content, F.col("tf").cast("double"))).over(by_doc)
+    mean = F.try_divide(occurrences, n_terms)
+    t = (t.withColumn("mean_tf", mean)
+         .withColumn("std_tf", F.sqrt(F.greatest(F.try_divide(tf_sq, n_terms) - F.pow(mean, 2), F.lit(0.0))))
+         .withColumn("max_tf", F.max(F.when(F.col("is_word"), F.col("tf"))).over(by_doc))
+         .withColumn("n_sentences", F.max("sentence").over(by_doc) + 1))
     tf = F.col("tf").cast("double")
     case = F.greatest("tf_cap", "tf_acr") / (1 + F.log(tf))
     position = F.log(F.log(3 + F.col("median_sentence")))
-    freq = tf / (F.coalesce(F.col("mean_tf"), F.lit(0.0)) + F.coalesce(F.col("std_tf"), F.lit(0.0)))
-    dl = F.when(F.col("dl_d") > 0, F.col("dl_n") / F.col("dl_d")).otherwise(0.0)
-    dr = F.when(F.col("dr_d") > 0, F.col("dr_n") / F.col("dr_d")).otherwise(0.0)
-    rel = 1 + (dl + dr) * tf / F.col("max_tf")
+    freq = F.try_divide(tf, F.coalesce(F.col("mean_tf"), F.lit(0.0)) + F.coalesce(F.col("std_tf"), F.lit(0.0)))
+    rel = 1 + (F.coalesce(F.col("dl"), F.lit(0.0)) + F.coalesce(F.col("dr"), F.lit(0.0))) * tf / F.col("max_tf")
     spread = F.col("in_sentences") / F.col("n_sentences")
-    s = rel * position / (case + freq / rel + spread / rel)
-    return j.select("pmid", "term", "stop", "tf", s.alias("s"))
+    weight = F.try_divide(rel * position, case + F.coalesce(freq, F.lit(0.0)) / rel + spread / rel)
+    return t.withColumn("weight", F.when(F.col("is_word"), weight))
+
 
+def candidate_occurrences(annotated: DataFrame, max_n: int = 3) -> DataFrame:
+    """Every occurrence of every candidate n-gram with its score:
+    ``pmid, sentence, begin, end, keyword, n, tf, score``.
 
-def candidates(terms: DataFrame, max_n: int = 3) -> DataFrame:
-    """Occurrences of candidate n-grams: ``pmid, sentence, begin, end, keyword, n, t0..t2``."""
+    A candidate is ``n`` consecutive words of one sentence (no punctuation in
+    between) that neither starts nor ends with a stopword.  Member weights and
+    bigram counts of the following tokens come from ``lead`` over the sentence,
+    so no join is needed.
+    """
     w = Window.partitionBy("pmid", "sentence").orderBy("pos")
-    cols = {}
+
+    def at(c, i):
+        return F.col(c) if i == 0 else F.lead(c, i).over(w)
+
+    cols = []
     for i in range(max_n):
-        cols[f"t{i}"] = F.col("term") if i == 0 else F.lead("term", i).over(w)
-        cols[f"w{i}"] = F.col("is_word") if i == 0 else F.lead("is_word", i).over(w)
-        cols[f"s{i}"] = F.col("stop") if i == 0 else F.lead("stop", i).over(w)
-        cols[f"e{i}"] = F.col("end") if i == 0 else F.lead("end", i).over(w)
-    base = terms.select("pmid", "sentence", "begin", *[v.alias(k) for k, v in cols.items()])
-    out = None
+        cols += [at("term", i).alias(f"t{i}"), at("is_word", i).alias(f"w{i}"), at("stop", i).alias(f"s{i}"),
+                 at("end", i).alias(f"e{i}"), at("weight", i).alias(f"x{i}"), at("tf", i).alias(f"f{i}"),
+                 at("bigram_tf", i).alias(f"b{i}")]
+    rows = annotated.select("pmid", "sentence", "begin", *cols)
+    grams = []
     for n in range(1, max_n + 1):
-        ok = F.lit(True)
+        valid = F.lit(True)
         for i in range(n):
-            ok = ok & F.coalesce(F.col(f"w{i}"), F.lit(False))
-        ok = ok & ~F.col("s0") & ~F.col(f"s{n - 1}")
-        grams = base.where(ok).select(
-            "pmid", "sentence", "begin", F.col(f"e{n - 1}").alias("end"),
-            F.concat_ws(" ", *[F.col(f"t{i}") for i in range(n)]).alias("keyword"), F.lit(n).alias("n"),
-            *[F.col(f"t{i}") if i < n else F.lit(None).cast("string").alias(f"t{i}") for i in range(max_n)],
-            *[F.col(f"s{i}") if i < n else F.lit(False).alias(f"s{i}") for i in range(max_n)])
-        out = grams if out is None else out.unionByName(grams)
-    return out
-
-
-def keyword_scores(terms: DataFrame, sentences: DataFrame, max_n: int = 3) -> DataFrame:
-    """``(pmid, keyword, n, tf, score)``: every candidate of every document."""
-    scores = term_scores(terms, sentences)
-    occ = candidates(terms, max_n)
-    kw_tf = occ.groupBy("pmid", "keyword").agg(F.count(F.lit(1)).alias("kw_tf"))
-    kws = occ.select("pmid", "keyword", "n", *[f"t{i}" for i in range(max_n)],
-                     *[f"s{i}" for i in range(max_n)]).distinct()
-    ts = scores.select("pmid", "term", "tf", "s")
-    for i in range(max_n):
-        kws = kws.join(ts.select("pmid", F.col("term").alias(f"t{i}"), F.col("s").alias(f"ts{i}"),
-                                 F.col("tf").alias(f"tf{i}")), ["pmid", f"t{i}"], "left")
-    bigrams = (terms.where(F.col("is_word") & F.col("right").isNotNull()).groupBy("pmid", "term", "right")
-               .agg(F.count(F.lit(1)).alias("bc")))
-    kws = (kws.join(bigrams.select("pmid", F.col("term").alias("t0"), F.col("right").alias("t1"),
-                                   F.col("bc").alias("b01")), ["pmid", "t0", "t1"], "left")
-           .join(bigrams.select("pmid", F.col("term").alias("t1"), F.col("right").alias("t2"),
-                                F.col("bc").alias("b12")), ["pmid", "t1", "t2"], "left"))
-    prod = F.lit(1.0)
-    total = F.lit(0.0)
-    for i in range(max_n):
-        present = F.col(f"t{i}").isNotNull()
-        is_content = present & ~F.col(f"s{i}")
-        prod = prod * F.when(is_content, F.col(f"ts{i}")).otherwise(1.0)
-        total = total + F.when(is_content, F.col(f"ts{i}")).otherwise(0.0)
-    if max_n >= 3:
-        p = (F.coalesce(F.col("b01"), F.lit(0)) / F.col("tf0")) * (F.coalesce(F.col("b12"), F.lit(0)) / F.col("tf1"))
-        interior = (F.col("n") == 3) & F.col("s1")
-        prod = prod * F.when(interior, 2 - p).otherwise(1.0)
-        total = total - F.when(interior, 1 - p).otherwise(0.0)
-    scored = kws.join(kw_tf, ["pmid", "keyword"]).select(
-        "pmid", "keyword", "n", F.col("kw_tf").alias("tf"), (prod / (F.col("kw_tf") * (1 + total))).alias("score"))
-    return scored
-
-
-def extract_keywords(tokens: DataFrame, sentences: DataFrame, stopwords: list[str], top_k: int = 30,
-                     max_n: int = 3) -> DataFrame:
+            valid = valid & F.coalesce(F.col(f"w{i}"), F.lit(False))
+        valid = valid & ~F.col("s0") & ~F.col(f"s{n - 1}")
+        prod = F.lit(1.0)
+        total = F.lit(0.0)
+        for i in range(n):
+            prod = prod * F.when(F.col(f"s{i}"), F.lit(1.0)).otherwise(F.col(f"x{i}"))
+            total = total + F.when(F.col(f"s{i}"), F.lit(0.0)).otherwise(F.col(f"x{i}"))
+        for i in range(1, n - 1):
+            # interior stopword: probability of the bigram into it times the bigram out of it
+            p = F.try_divide(F.col(f"b{i - 1}"), F.col(f"f{i - 1}")) * F.try_divide(F.col(f"b{i}"), F.col(f"f{i}"))
+            prod = prod * F.when(F.col(f"s{i}"), 2 - p).otherwise(F.lit(1.0))
+            total = total - F.when(F.col(f"s{i}"), 1 - p).otherwise(F.lit(0.0))
+        grams.append(F.when(valid, F.struct(
+            F.lit(n).alias("n"), F.concat_ws(" ", *[F.col(f"t{i}") for i in range(n)]).alias("keyword"),
+            F.col(f"e{n - 1}").alias("end"), prod.alias("prod"), total.alias("total"))))
+    occ = rows.select("pmid", "sentence", "begin", F.explode(F.array(*grams)).alias("g")).where(
+        F.col("g").isNotNull())
+    kw = Window.partitionBy("pmid", "keyword")
+    occ = occ.select("pmid", "sentence", "begin", F.col("g.end").alias("end"), F.col("g.keyword").alias("keyword"),
+                     F.col("g.n").alias("n"), F.col("g.prod").alias("prod"), F.col("g.total").alias("total"))
+    occ = occ.withColumn("tf", F.count(F.lit(1)).over(kw))
+    return occ.select("pmid", "sentence", "begin", "end", "keyword", "n", "tf",
+                      F.try_divide(F.col("prod"), F.col("tf") * (1 + F.col("total"))).alias("score"))
+
+
+def selected_occurrences(tokens: DataFrame, stopwords: list[str], top_k: int = 30, max_n: int = 3) -> DataFrame:
+    """Occurrences of each document's ``top_k`` best keywords, with the keyword's ``rank``."""
+    occ = candidate_occurrences(annotate(tokens, stopwords), max_n)
+    ranked = occ.withColumn("rank", F.dense_rank().over(
+        Window.partitionBy("pmid").orderBy(F.col("score"), F.col("keyword"))))
+    return ranked.where(F.col("rank") <= top_k)
+
+
+def extract_keywords(tokens: DataFrame, stopwords: list[str], top_k: int = 30, max_n: int = 3) -> DataFrame:
     """The ``top_k`` best-scored candidates per document: ``pmid, rank, keyword, n, tf, score``."""
-    scored = keyword_scores(_terms(tokens, stopwords), sentences, max_n)
-    return top_n_per_group(scored, ["pmid"], top_k, [F.col("score"), F.col("keyword")]) \
-        .select("pmid", F.col("rank").cast("int").alias("rank"), "keyword", "n", "tf", "score")
+    return (selected_occurrences(tokens, stopwords, top_k, max_n)
+            .select("pmid", F.col("rank").cast("int").alias("rank"), "keyword", "n", "tf", "score").distinct())
 
 
-def keyword_occurrences(tokens: DataFrame, sentences: DataFrame, stopwords: list[str], top_k: int = 30,
-                        max_n: int = 3) -> DataFrame:
+def keyword_occurrences(tokens: DataFrame, stopwords: list[str], top_k: int = 30, max_n: int = 3) -> DataFrame:
     """One row per occurrence of each selected keyword:
     ``pmid, keywords, begin, end, score, sentence``."""
-    terms = _terms(tokens, stopwords)
-    scored = keyword_scores(terms, sentences, max_n)
-    best = top_n_per_group(scored, ["pmid"], top_k, [F.col("score"), F.col("keyword")])
-    occ = candidates(terms, max_n).select("pmid", "keyword", "begin", "end", "sentence")
-    return (occ.join(best.select("pmid", "keyword", "score"), ["pmid", "keyword"])
-            .select("pmid", F.col("keyword").alias("keywords"), "begin", "end", "score", "sentence"))
+    return selected_occurrences(tokens, stopwords, top_k, max_n).select(
+        "pmid", F.col("keyword").alias("keywords"), "begin", "end", "score", "sentence")
 
 
 def rank_keywords(occurrences: DataFrame, n: int = 100) -> DataFrame:

@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with banding (locality-sensitive hashing).
 
 Each document becomes the set of 64-bit hashes of its word 5-grams.  ``k``
-MinHash values are computed with built-in higher-order functions (no Python),
-grouped into ``bands`` bands; documents sharing a band bucket are candidates,
+MinHash values per document are computed with numpy on Arrow batches (one
+vectorized pass per document), grouped into ``bands`` bands; documents sharing a band bucket are candidates,
 and every candidate pair is scored by its exact Jaccard index on the hash
 sets.  With 10 bands of 4 rows a pair at similarity 0.9 is a candidate with
 probability above 0.9999, and only verified pairs are reported, so pairs below
@@ -11,9 +11,34 @@ the threshold never appear.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from litcrawl.session import ship_package
+
+# Multipliers and offsets of the k hash functions h_i(x) = a_i * x + b_i (mod 2^64), fixed by a seed.
+_RNG = np.random.default_rng(20240229)
+_A = _RNG.integers(1, 2**63, size=256, dtype=np.uint64) | np.uint64(1)
+_B = _RNG.integers(0, 2**63, size=256, dtype=np.uint64)
+
+
+def minhash_signature(shingles, k: int) -> list[int]:
+    """The ``k`` minimum hash values of one set of 64-bit shingle hashes."""
+    x = np.asarray(shingles, dtype=np.int64).view(np.uint64)
+    with np.errstate(over="ignore"):
+        h = x[None, :] * _A[:k, None] + _B[:k, None]
+    return (h.min(axis=1) >> np.uint64(1)).astype(np.int64).tolist()
+
+
+def _signature_udf(k: int):
+    @F.pandas_udf("array<long>")
+    def signature(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda s: minhash_signature(s, k))
+
+    return signature
+
 
 def shingle_sets(words: DataFrame, n: int = 5) -> DataFrame:
     """``(pmid, shingles)``: distinct hashes of each document's word ``n``-grams,
@@ -29,9 +54,8 @@ def shingle_sets(words: DataFrame, n: int = 5) -> DataFrame:
 def minhash_bands(sets: DataFrame, bands: int = 10, rows: int = 4) -> DataFrame:
     """``(pmid, band, bucket)``: one bucket hash per band of the MinHash signature."""
     k = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                      lambda i: F.array_min(F.transform(F.col("shingles"), lambda h: F.xxhash64(h, i))))
-    signed = sets.select("pmid", sig.alias("sig"))
+    ship_package(sets.sparkSession)
+    signed = sets.select("pmid", _signature_udf(k)(F.col("shingles")).alias("sig"))
     return signed.select("pmid", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))).alias("band", "bucket"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litcrawl.functions.text import UNICODE_WHITESPACE
+from litcrawl.session import spread
 
 _WS_CHARS = "".join(f"\\u{ord(c):04x}" for c in UNICODE_WHITESPACE)
 WS = f"[{_WS_CHARS}]"
@@ -31,9 +32,16 @@ LETTER_RE = r"\p{L}"
 
 
 def documents(stored_articles: DataFrame) -> DataFrame:
-    """One ``(pmid, abstract)`` per pmid with an abstract; of several, the smallest."""
-    return (stored_articles.where(F.col("abstract").isNotNull())
-            .groupBy("pmid").agg(F.min("abstract").alias("abstract")))
+    """One ``(pmid, abstract)`` per pmid with an abstract; of several, the smallest.
+
+    Copies are dropped by a map-side-combined aggregate (an article stored many
+    times costs one row per map task), then documents are spread over
+    :func:`~litcrawl.session.task_parallelism` partitions by ``pmid``, which
+    every later window reuses without another shuffle.
+    """
+    deduped = (stored_articles.where(F.col("abstract").isNotNull())
+               .groupBy("pmid").agg(F.min("abstract").alias("abstract")))
+    return spread(deduped, "pmid")
 
 
 def _pieces(df: DataFrame, text: str, regex: str, keys: list[str], index: str, piece: str, base=None) -> DataFrame:

@@ -11,8 +11,7 @@ from litcrawl.sources.tables import read_table
 
 def _prepared(spark, root):
     docs = T.documents(read_table(spark, root, "stored_articles"))
-    sentences = T.split_sentences(docs)
-    return T.tokenize(sentences), sentences, K.default_stopwords(spark)
+    return T.tokenize(T.split_sentences(docs)), K.default_stopwords(spark)
 
 
 def extract_keywords(spark: SparkSession, root: str) -> DataFrame:

@@ -91,10 +91,18 @@ def near_duplicate_abstracts(spark: SparkSession, root: str, threshold: float =
     return near_duplicates(words, threshold=threshold)
 
 
-@F.pandas_udf("string")
-def name_group_key(names: pd.Series) -> pd.Series:
+def name_key(name: str | None) -> str | None:
     """NFC form, lower-cased, outer whitespace stripped and inner runs made one space."""
-    return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).lower().split()))
+    return None if name is None else " ".join(unicodedata.normalize("NFC", name).lower().split())
+
+
+def name_group_key(col):
+    """Column of :func:`name_key` values, computed on Arrow batches."""
+    @F.pandas_udf("string")
+    def key(names: pd.Series) -> pd.Series:
+        return names.map(name_key)
+
+    return key(col)
 
 
 def name_variant_groups(spark: SparkSession, root: str) -> DataFrame:

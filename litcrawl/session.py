@@ -95,3 +95,24 @@ def materialize(df):
     """Checkpoint ``df`` into the shared work folder (cuts lineage, survives executor loss)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def task_parallelism(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-row work: at least the shuffle partitions and
+    four tasks per core, so uneven rows (a few very long pages) still balance."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
+def spread(df, *keys):
+    """Hash-repartition ``df`` on ``keys`` (unique per row, so no skew) into
+    :func:`task_parallelism` partitions before CPU-heavy per-row work.
+
+    Adaptive execution sizes partitions by shuffled bytes, which can leave a
+    small input that expands into much work (HTML parsing, tokenizing) in a
+    single task; an explicit partition count is kept as given.  When the count
+    equals the shuffle partitions and the input is already partitioned on the
+    keys, Spark drops the repartition and adaptive sizing applies, which suits
+    large inputs.
+    """
+    return df.repartition(task_parallelism(df.sparkSession), *keys)

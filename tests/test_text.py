@@ -80,7 +80,7 @@ def test_heart_disease_occurrences(spark):
     docs = _docs(spark, [("1", SAMPLE)])
     sentences = T.split_sentences(docs)
     tokens = T.tokenize(sentences)
-    occ = K.candidates(K._terms(tokens, K.default_stopwords(spark))).where("keyword = 'heart disease'")
+    occ = K.candidate_occurrences(K.annotate(tokens, K.default_stopwords(spark))).where("keyword = 'heart disease'")
     assert sorted((r.begin, r.end) for r in occ.collect()) == [(0, 12), (58, 70)]
 
 
@@ -119,7 +119,7 @@ def test_keywords_are_scored_per_document(spark):
     docs = _docs(spark, [("1", SAMPLE), ("2", "Skin cancer is common. Skin cancer screening helps.")])
     sentences = T.split_sentences(docs)
     tokens = T.tokenize(sentences)
-    best = K.extract_keywords(tokens, sentences, K.default_stopwords(spark), top_k=5).collect()
+    best = K.extract_keywords(tokens, K.default_stopwords(spark), top_k=5).collect()
     by_doc = {}
     for r in best:
         by_doc.setdefault(r.pmid, []).append(r)
