@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from litcrawl.operators.extract import parse_articles
 from litcrawl.operators.pages import latest_fetch
+from litcrawl.session import materialize
 
 
 def pending_articles(queue: DataFrame, stored_articles: DataFrame) -> DataFrame:
@@ -88,8 +89,9 @@ def assign_author_ids(names: DataFrame, stored: DataFrame, max_rounds: int = 8)
     is taken by a stored author, or wanted by several new names, the smallest
     new name keeps it and the others draw again with the next salt.
     """
-    todo = (names.select("authorname").distinct().join(stored.select("authorname"), "authorname", "left_anti")
-            .withColumn("salt", F.lit(0)).withColumn("authorid", name_id(F.col("authorname"))))
+    todo = materialize(names.select("authorname").distinct()
+                       .join(stored.select("authorname"), "authorname", "left_anti")
+                       .withColumn("salt", F.lit(0)).withColumn("authorid", name_id(F.col("authorname"))))
     blocked = stored.select("authorid")
     settled = None
     for _ in range(max_rounds):

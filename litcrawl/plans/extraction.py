@@ -102,15 +102,14 @@ def search_funnel(spark: SparkSession, root: str) -> DataFrame:
 
     pages = current_pages(_t(spark, root, "search_pages").select("url", "fetch_id", "fetched_at", "status", "html"))
     per_page = pages.select(E.search_term(F.col("url")).alias("term"), "url")
-    hits = E.search_hits(pages)
+    hits = E.search_hits(pages).groupBy("term", "pmid").agg(F.count(F.lit(1)).alias("n"))
     queued = _t(spark, root, "article_queue").select("pmid").distinct().withColumn("q", F.lit(1))
     stored = _t(spark, root, "stored_articles").select("pmid").distinct().withColumn("s", F.lit(1))
-    ids = (hits.select("term", "pmid").distinct().join(queued, "pmid", "left").join(stored, "pmid", "left")
-           .groupBy("term").agg(F.count(F.lit(1)).alias("pmids"), F.count("q").alias("queued"),
-                                F.count("s").alias("stored")))
-    hit_counts = hits.groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
+    ids = (hits.join(queued, "pmid", "left").join(stored, "pmid", "left")
+           .groupBy("term").agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("pmids"),
+                                F.count("q").alias("queued"), F.count("s").alias("stored")))
     base = per_page.groupBy("term").agg(F.countDistinct("url").alias("pages"))
-    return (base.join(hit_counts, "term", "left").join(ids, "term", "left")
+    return (base.join(ids, "term", "left")
             .select("term", "pages", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                        for c in ("hits", "pmids", "queued", "stored")]))
 
@@ -175,8 +174,9 @@ def link_publications(spark: SparkSession, root: str) -> DataFrame:
     return A.link_publications(pairs, _t(spark, root, "stored_authors"))
 
 
-def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct author names on parsed pages."""
+def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct author names on parsed pages
+    (relative standard error ``rsd``; 0.01 keeps two standard errors within 2%)."""
     names = extract_articles(spark, root).select(F.explode("authors").alias("authorname"))
     return names.agg(F.approx_count_distinct("authorname", rsd).cast("long").alias("authors"))
 

@@ -40,10 +40,10 @@ def health_terms(glossary_pages: DataFrame, check: bool = True) -> DataFrame:
     return extract_glossary(glossary_pages)
 
 
-def load_health_terms(glossary_pages: DataFrame, store: Store) -> DataFrame:
+def load_health_terms(glossary_pages: DataFrame, store: Store, terms: DataFrame | None = None) -> DataFrame:
     """Glossary pages into ``stored_terms``: per exact term the first row wins;
     stored terms are skipped.  Returns ``term, definition`` appended."""
-    rows = health_terms(glossary_pages)
+    rows = health_terms(glossary_pages) if terms is None else terms
     return store.insert_if_absent(rows.select("term", "definition", "page_pos", "url", "pos"), "stored_terms",
                                   ["term"], ["page_pos", "url", "pos"])
 
@@ -56,13 +56,14 @@ def load_medical_conditions(code_pages: DataFrame, store: Store) -> DataFrame:
 
 
 def search_results(glossary_pages: DataFrame, search_pages: DataFrame, n: int | None = None,
-                   page: int = 1) -> DataFrame:
+                   page: int = 1, terms: DataFrame | None = None) -> DataFrame:
     """Hits for the first ``n`` glossary terms: ``pmid, url, term`` plus ordering columns.
 
     Each term's search URL resolves to its latest landed fetch; a missing,
-    failed or empty page yields no hits.
+    failed or empty page yields no hits.  ``terms`` may pass glossary rows
+    already extracted (and checked) from ``glossary_pages``.
     """
-    terms = health_terms(glossary_pages)
+    terms = health_terms(glossary_pages) if terms is None else terms
     if n is not None:
         terms = terms.orderBy("page_pos", "url", "pos").limit(n)
     wanted = terms.select("page_pos", F.col("url").alias("glossary_url"), F.col("pos").alias("term_pos"),
@@ -75,11 +76,11 @@ def search_results(glossary_pages: DataFrame, search_pages: DataFrame, n: int |
 
 
 def load_article_ids(glossary_pages: DataFrame, search_pages: DataFrame, store: Store, n: int | None = None,
-                     page: int = 1) -> DataFrame:
+                     page: int = 1, terms: DataFrame | None = None) -> DataFrame:
     """Search hits into ``article_queue``: per exact pmid the first hit (term
     order, then hit order); queued ids are skipped; new rows have ``ranyn``
     false.  Returns the rows appended."""
-    hits = search_results(glossary_pages, search_pages, n, page).withColumn("ranyn", F.lit(False))
+    hits = search_results(glossary_pages, search_pages, n, page, terms).withColumn("ranyn", F.lit(False))
     return store.insert_if_absent(hits, "article_queue", ["pmid"], ["page_pos", "glossary_url", "term_pos", "pos"])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from litcrawl.operators import text as T
 from litcrawl.operators.relational import top_n_per_group
+from litcrawl.session import materialize
 from litcrawl.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def keyword_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_keyword_rank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each abstract's ``k`` most distinctive words by ``tf * ln(N / docs)``."""
-    tf = _word_counts(spark, root)
+    tf = materialize(_word_counts(spark, root))
     n_docs = tf.select("pmid").distinct().count()
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     scored = tf.join(df, "word").withColumn("score", F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("docs")))
@@ -78,7 +79,7 @@ def approx_top_words(spark: SparkSession, root: str, share: float = 0.001) -> Da
 
     The counts come from an exact map-side-combined aggregate, which is within
     any stated error and scales with the vocabulary, not the text."""
-    counts = _word_counts(spark, root).groupBy("word").agg(F.sum("tf").alias("occurrences"))
+    counts = materialize(_word_counts(spark, root).groupBy("word").agg(F.sum("tf").alias("occurrences")))
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") > F.lit(share * total))
 
