@@ -176,6 +176,17 @@ def parse_articles(pages: DataFrame, keep=("url",)) -> DataFrame:
     return explode_pages(pages, _article_row, ["html"], list(keep), _ARTICLE_FIELDS, positions=False)
 
 
+def join_paragraphs(paragraphs: DataFrame, keys=("url",)) -> DataFrame:
+    """``keys..., text``: each page's paragraphs, stripped, joined in order by one space.
+
+    An empty paragraph leaves a double space.  The paragraphs of one page are
+    gathered into one row, which is bounded by the page.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "text")))
+    return paragraphs.groupBy(*keys).agg(
+        F.array_join(F.transform(ordered, lambda p: strip_ws(p.getField("text"))), " ").alias("text"))
+
+
 def abstract_paragraphs(pages: DataFrame) -> DataFrame:
     """``(url, pmid, pos, text)``: stripped abstract paragraphs of each current article page."""
     rule = partial(X.container_paragraphs, container=X.ARTICLE_ABSTRACT, strip=True)

@@ -49,3 +49,13 @@ def top_n_per_group(df: DataFrame, group: list[str], n: int, order: list, rank:
     """
     w = Window.partitionBy(*group).orderBy(*_as_cols(order))
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def union_ordered(frames: list[DataFrame], ordinal: str = "frame") -> DataFrame:
+    """UNION ALL by column name that keeps where each row came from in ``ordinal``
+    (0, 1, ...), so "the first" across frames stays defined after a shuffle."""
+    out = None
+    for i, f in enumerate(frames):
+        f = f.withColumn(ordinal, F.lit(i))
+        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -64,15 +64,15 @@ def fetch_row(i, url, status, html, **extra):
             "error": None if status is not None else "boom", "fetched_at": T0 + dt.timedelta(minutes=i), **extra}
 
 
-def build(spark, root):
-    """Landed pages and an empty store for the golden flows."""
+def build(spark, root, queue=()):
+    """Landed pages and a store (empty unless ``queue`` rows are given) for the golden flows."""
     write(spark, root, "glossary_pages", [
         fetch_row(i, f"https://glossary.example/p{i}", 200, html, page_pos=i) for i, html in enumerate(GLOSSARY)])
     write(spark, root, "code_pages", [fetch_row(i, u, 200, h) for i, (u, h) in enumerate(CODES.items())])
     write(spark, root, "search_pages", [fetch_row(i, u, s, h) for i, (u, (s, h)) in enumerate(SEARCH.items())])
     write(spark, root, "article_pages", [
         fetch_row(i, f"https://lit.example/{p}/", s, h, pmid=p) for i, (p, (s, h)) in enumerate(ARTICLES.items())])
-    write(spark, root, "article_queue", [])
+    write(spark, root, "article_queue", list(queue))
     write(spark, root, "stored_terms", [])
     write(spark, root, "stored_articles", [])
     write(spark, root, "stored_authors", [])
