@@ -181,7 +181,7 @@ def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.01) -
     return names.agg(F.approx_count_distinct("authorname", rsd).cast("long").alias("authors"))
 
 
-# --- reference SQL (DuckDB dialect) over tables registered as views ----------------------
+# --- the same result as a DuckDB statement over the tables registered as views (used by the tests) --
 
 TERM_SEARCH_URLS_SQL = """
 SELECT term, 'https://lit.example/?term=' || replace(term, ' ', '%20') || '&page=1' AS url FROM stored_terms

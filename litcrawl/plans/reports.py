@@ -306,7 +306,7 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     return connected_components(nodes, links, materialize)
 
 
-# --- reference SQL (DuckDB dialect) for the reports above, over tables registered as views ----------
+# --- the reports above as DuckDB statements over the tables registered as views (used by the tests) --
 
 QUEUE_STATE_COUNTS_SQL = """
 SELECT CASE WHEN q.ranyn IS NULL THEN 'unknown' WHEN q.ranyn THEN 'done'

@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Report jobs against the same reports written as DuckDB statements over the same tables."""
 
 import os
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_matches_duckdb_statement(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         root = os.path.join(os.path.dirname(data_dir), folder)

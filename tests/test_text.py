@@ -1,4 +1,4 @@
-"""Sentences, tokens, words and keywords against a character-scanning reference."""
+"""Sentences, tokens, words and keywords against a character-scanning implementation."""
 
 import os
 
