@@ -15,7 +15,6 @@ from litcrawl.operators import articles as A
 from litcrawl.operators.crawl import code_hierarchy, deep_crawl
 from litcrawl.operators.extract import extract_glossary, search_hits
 from litcrawl.operators.pages import current_pages, latest_fetch
-from litcrawl.operators.relational import first_per_key
 from litcrawl.plans.extraction import search_url
 from litcrawl.session import materialize, run_dir
 from litcrawl.sources.store import Store

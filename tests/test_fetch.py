@@ -1,7 +1,6 @@
 """Fetching with an injected transport (no network), replay policies and the request log."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from litcrawl.operators.extract import abstract_paragraphs, join_paragraphs
 from litcrawl.sources import fetch as S
