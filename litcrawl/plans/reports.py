@@ -306,6 +306,27 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     return connected_components(nodes, links, materialize)
 
 
+def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Why each pending article is still pending, from its landed fetches.
+
+    One row per pending article: ``pmid, url, term, fetches, ok_fetches,
+    latest_status, latest_fetched_at, state`` where ``state`` is
+    ``never_fetched`` (no fetch of its URL), ``request_error`` (latest fetch
+    raised), ``http_error`` (latest status not 200) or ``ready`` (latest fetch
+    returned a page: the next article load takes it).
+    """
+    pending = pending_articles(spark, root)
+    per = _per_url(spark, root)
+    j = pending.join(per, "url", "left")
+    state = (F.when(F.col("fetches").isNull(), F.lit("never_fetched"))
+             .when(F.col("latest.status").isNull(), F.lit("request_error"))
+             .when(F.col("latest.status") != 200, F.lit("http_error"))
+             .otherwise(F.lit("ready")))
+    return j.select("pmid", "url", "term", F.coalesce("fetches", F.lit(0)).alias("fetches"),
+                    F.coalesce("ok_fetches", F.lit(0)).alias("ok_fetches"),
+                    F.col("latest.status").alias("latest_status"),
+                    F.col("latest.fetched_at").alias("latest_fetched_at"), state.alias("state"))
+
 # --- the reports above as DuckDB statements over the tables registered as views (used by the tests) --
 
 QUEUE_STATE_COUNTS_SQL = """
@@ -467,3 +488,18 @@ SELECT fetch_id, strftime(timezone('UTC', fetched_at), '%Y-%m-%d %H:%M:%S'),
        'root', 'fetch', NULL::VARCHAR
 FROM f
 """
+
+PENDING_BACKLOG_SQL = """
+WITH f AS (SELECT DISTINCT url, fetch_id, status, html IS NOT NULL AS has_html, fetched_at FROM article_pages),
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+             count(*) OVER (PARTITION BY url) AS fetches,
+             count(*) FILTER (WHERE status = 200 AND has_html) OVER (PARTITION BY url) AS ok_fetches FROM f),
+latest AS (SELECT * FROM r WHERE rn = 1),
+p AS (SELECT pmid, url, term FROM article_queue
+      WHERE ranyn = false AND pmid NOT IN (SELECT pmid FROM stored_articles WHERE pmid IS NOT NULL))
+SELECT p.pmid, p.url, p.term, coalesce(l.fetches, 0) AS fetches, coalesce(l.ok_fetches, 0) AS ok_fetches,
+       l.status AS latest_status, l.fetched_at AS latest_fetched_at,
+       CASE WHEN l.url IS NULL THEN 'never_fetched' WHEN l.status IS NULL THEN 'request_error'
+            WHEN l.status <> 200 THEN 'http_error' ELSE 'ready' END AS state
+FROM p LEFT JOIN latest l ON l.url = p.url
+"""

@@ -31,6 +31,7 @@ CASES = [
     (R.replay_fetch_lenient, R.QUEUE_URLS_REPLAYED_SQL),
     (R.fetch_request_log, R.SEARCH_REQUEST_LOG_SQL),
     (X.build_search_urls, X.TERM_SEARCH_URLS_SQL),
+    (R.pending_backlog, R.PENDING_BACKLOG_SQL),
 ]
 
 
