@@ -21,11 +21,19 @@ ARTICLE_IDENTIFIER = ("a", "id-link")
 ARTICLE_ABSTRACT = ("div", "abstract-content selected")
 
 
+_URL_EDGE_SPACE = "\t\n\x0c\r "
+_URL_INNER_DROP = str.maketrans("", "", "\t\n\r")
+
+
 def resolve(base: str | None, href: str | None) -> str | None:
-    """``href`` made absolute against ``base`` by standard reference resolution."""
+    """``href`` made absolute against ``base`` by standard reference resolution.
+
+    As browsers do, leading and trailing ASCII whitespace and any tab or
+    newline inside the reference are ignored.
+    """
     if href is None or base is None:
         return None
-    return urljoin(base, href)
+    return urljoin(base, href.strip(_URL_EDGE_SPACE).translate(_URL_INNER_DROP))
 
 
 def select(html: str, tag: str | None = None, css_class: str | None = None,
