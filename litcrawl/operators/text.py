@@ -45,16 +45,22 @@ def documents(stored_articles: DataFrame) -> DataFrame:
 
 
 def _pieces(df: DataFrame, text: str, regex: str, keys: list[str], index: str, piece: str, base=None) -> DataFrame:
-    gaps = F.regexp_extract_all(F.col(text), F.lit(regex), 1)
-    parts = F.regexp_extract_all(F.col(text), F.lit(regex), 2)
+    """Explode the matches of ``regex`` (leading whitespace, then a piece) with offsets.
+
+    One regex pass: each match is the whitespace before a piece plus the piece,
+    which never starts or ends with whitespace, so trimming the match gives the
+    piece and a running sum of match lengths gives where each piece begins.
+    """
+    matches = F.regexp_extract_all(F.col(text), F.lit(regex), 0)
     exploded = df.select(*keys, *([base] if base is not None else []),
-                         F.posexplode(F.arrays_zip(gaps.alias("g"), parts.alias("p"))).alias(index, "z"))
+                         F.posexplode(matches).alias(index, "m"))
+    exploded = exploded.withColumn("_p", F.btrim(F.col("m"), F.lit(UNICODE_WHITESPACE)))
     w = Window.partitionBy(*keys).orderBy(index).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = F.sum(F.length("z.g") + F.length("z.p")).over(w)
-    begin = run - F.length("z.p") + (F.col(base) if base is not None else F.lit(0))
-    return exploded.select(*keys, F.col(index).cast("int").alias(index), F.col("z.p").alias(piece),
+    run = F.sum(F.length("m")).over(w)
+    begin = run - F.length("_p") + (F.col(base) if base is not None else F.lit(0))
+    return exploded.select(*keys, F.col(index).cast("int").alias(index), F.col("_p").alias(piece),
                            begin.cast("int").alias("begin"),
-                           (begin + F.length("z.p") - 1).cast("int").alias("end"))
+                           (begin + F.length("_p") - 1).cast("int").alias("end"))
 
 
 def split_sentences(docs: DataFrame) -> DataFrame:

@@ -60,15 +60,20 @@ def term_keyword_profile(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 
 def abstract_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Each stored abstract sized in code points, sentences, tokens and words."""
+    """Each stored abstract sized in code points, sentences, tokens and words.
+
+    One aggregate per document over its token rows (every sentence has at least
+    one token, so sentences are ``max(sentence) + 1``); documents arrive
+    partitioned by ``pmid``, so the aggregate needs no shuffle.  Blank
+    abstracts have no tokens and count zero.
+    """
     docs = _docs(spark, root)
-    sentences = T.split_sentences(docs)
-    tokens = T.tokenize(sentences)
-    words = T.words(tokens)
-    s = sentences.groupBy("pmid").agg(F.count(F.lit(1)).alias("sentences"))
-    t = tokens.groupBy("pmid").agg(F.count(F.lit(1)).alias("tokens"))
-    w = words.groupBy("pmid").agg(F.count(F.lit(1)).alias("words"), F.countDistinct("word").alias("distinct_words"))
-    out = docs.join(s, "pmid", "left").join(t, "pmid", "left").join(w, "pmid", "left")
+    tokens = T.tokenize(T.split_sentences(docs))
+    word = F.when(F.col("token").rlike(T.LETTER_RE), F.lower("token"))
+    per = tokens.groupBy("pmid").agg(
+        (F.max("sentence") + 1).alias("sentences"), F.count(F.lit(1)).alias("tokens"),
+        F.count(word).alias("words"), F.size(F.collect_set(word)).alias("distinct_words"))
+    out = docs.join(per, "pmid", "left")
     return out.select("pmid", F.length("abstract").cast("int").alias("chars"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
                         for c in ("sentences", "tokens", "words", "distinct_words")])
