@@ -62,7 +62,8 @@ def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], pos
 
     Output columns: ``keep`` columns, then ``pos`` (0-based index of the tuple
     within its row) when ``positions``, then ``fields``.  Rows are spread by
-    ``fetch_id`` (or the first input) so parsing runs in parallel.
+    ``fetch_id`` (else ``url``, unique per current page) so parsing runs in
+    parallel without hashing the HTML.
     """
     ship_package(pages.sparkSession)
     in_schema = {f.name: f.dataType for f in pages.schema.fields}
@@ -71,7 +72,7 @@ def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], pos
                      + [StructField(n, t) for n, t in fields])
     arrow_schema = _arrow_schema(out)
     cols = list(dict.fromkeys(list(inputs) + list(keep)))
-    key = "fetch_id" if "fetch_id" in pages.columns else cols[0]
+    key = next((c for c in ("fetch_id", "url") if c in pages.columns), cols[0])
     pages = spread(pages, key)
     fn = partial(_explode_batches, rule=rule, inputs=list(inputs), keep=list(keep),
                  fields=fields, arrow_schema=arrow_schema, positions=positions)
