@@ -47,7 +47,6 @@ def annotate(tokens: DataFrame, stopwords: list[str]) -> DataFrame:
     only sort within partitions: no shuffle, and no document is split.
     """
     by_sentence = Window.partitionBy("pmid", "sentence").orderBy("pos")
-    by_term = Window.partitionBy("pmid", "term")
     by_doc = Window.partitionBy("pmid")
     is_word = ~F.col("token").isin(*list(CONTEXT_CHARS))
     t = tokens.select("pmid", "sentence", "pos", "token", "begin", "end", is_word.alias("is_word"),
@@ -60,15 +59,25 @@ def annotate(tokens: DataFrame, stopwords: list[str]) -> DataFrame:
     acronym = (F.length("token") > 1) & (F.col("token") == F.upper("token")) & (F.col("token") != F.lower("token"))
     capitalized = ((F.col("pos") > 0) & (first_char == F.upper(first_char)) & (first_char != F.lower(first_char))
                    & ~acronym)
-    t = (t.withColumn("tf", F.count(F.lit(1)).over(by_term))
+    # per-term statistics share one window ordered by position, framed over the whole term
+    term_order = Window.partitionBy("pmid", "term").orderBy("sentence", "pos")
+    by_term = term_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    t = (t.withColumn("_rn", F.row_number().over(term_order))
+         .withColumn("tf", F.count(F.lit(1)).over(by_term)))
+    # exact median sentence index: the middle occurrence, or the mean of the two middle ones
+    lower = F.floor((F.col("tf") + 1) / 2)
+    upper = F.floor(F.col("tf") / 2) + 1
+    t = (t.withColumn("median_sentence",
+                      (F.max(F.when(F.col("_rn") == lower, F.col("sentence"))).over(by_term)
+                       + F.max(F.when(F.col("_rn") == upper, F.col("sentence"))).over(by_term)) / 2.0)
          .withColumn("tf_cap", F.count(F.when(capitalized, 1)).over(by_term))
          .withColumn("tf_acr", F.count(F.when(acronym, 1)).over(by_term))
-         .withColumn("median_sentence", F.median("sentence").over(by_term))
          .withColumn("in_sentences", F.size(F.collect_set("sentence").over(by_term)))
          .withColumn("dl", F.try_divide(F.size(F.collect_set("left").over(by_term)), F.count("left").over(by_term)))
          .withColumn("dr", F.try_divide(F.size(F.collect_set("right").over(by_term)),
                                         F.count("right").over(by_term)))
-         .withColumn("bigram_tf", F.count(F.lit(1)).over(Window.partitionBy("pmid", "term", "right"))))
+         .withColumn("bigram_tf", F.count(F.lit(1)).over(Window.partitionBy("pmid", "term", "right")))
+         .drop("_rn"))
     content = F.col("is_word") & ~F.col("stop")
     # mean and population deviation of TF over the document's distinct content terms,
     # from occurrence rows: a term of frequency tf contributes tf rows of value tf
