@@ -129,3 +129,21 @@ def test_keywords_are_scored_per_document(spark):
         assert scores == sorted(scores) and all(s > 0 for s in scores)
         assert all(not r.keyword.startswith(("the ", "is ")) for r in rows)
     assert "skin cancer" in {r.keyword for r in by_doc["2"]}
+
+
+def test_term_statistics_match_python(spark):
+    import statistics
+
+    text = "Alpha beta. Gamma alpha delta. Beta alpha! Delta, alpha? Epsilon beta."
+    docs = _docs(spark, [("1", text)])
+    tokens = T.tokenize(T.split_sentences(docs))
+    rows = K.annotate(tokens, K.default_stopwords(spark)).where("is_word").collect()
+    by_term = {}
+    for r in rows:
+        by_term.setdefault(r.term, []).append(r)
+    for term, rs in by_term.items():
+        sentences = [r.sentence for r in rs]
+        assert all(r.tf == len(rs) for r in rs)
+        assert all(r.median_sentence == statistics.median(sentences) for r in rs), term
+        assert all(r.in_sentences == len(set(sentences)) for r in rs)
+    assert by_term["alpha"][0].tf == 4 and by_term["alpha"][0].median_sentence == 2.0
