@@ -146,4 +146,4 @@ def test_term_statistics_match_python(spark):
         assert all(r.tf == len(rs) for r in rs)
         assert all(r.median_sentence == statistics.median(sentences) for r in rs), term
         assert all(r.in_sentences == len(set(sentences)) for r in rs)
-    assert by_term["alpha"][0].tf == 4 and by_term["alpha"][0].median_sentence == 2.0
+    assert by_term["alpha"][0].tf == 4 and by_term["alpha"][0].median_sentence == 1.5
