@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ok(df: DataFrame | None = None) -> Column:
+def ok() -> Column:
     """A fetch that returned a page: status 200 with a body."""
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
