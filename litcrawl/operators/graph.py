@@ -1,10 +1,19 @@
 """Connected components of the author-article graph.
 
-Labels propagate over the bipartite graph: each article takes the smallest
-label of its authors, each author the smallest label of its articles, until
-nothing changes.  Labels only decrease, so the sum of labels stops changing
-exactly when the labels do; each round is two joins and two map-side-combined
-aggregates, checkpointed to keep the plan short.
+Two methods, both labelling a component with its smallest author id:
+
+* :func:`star_components` alternates the large-star and small-star edge
+  rewrites (Kiveris et al., "Connected Components in MapReduce and Beyond",
+  SoCC 2014) until the edge set stops changing; the number of rounds grows
+  with the logarithm of the component size, not with its diameter.  Articles
+  are nodes too, numbered above every author id, so a component's minimum
+  node is its smallest author.
+* :func:`connected_components` propagates labels over the bipartite graph
+  (each article takes the smallest label of its authors, each author the
+  smallest of its articles); it needs as many rounds as the graph is wide.
+
+Each round is joins and map-side-combined aggregates, checkpointed to keep
+the plan short.
 """
 
 from __future__ import annotations
@@ -35,3 +44,55 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint, max_rou
         raise RuntimeError("components did not converge")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("authorid", "component", "size")
+
+
+# Article node ids start here; author ids must stay below it (MD5-drawn ids are under 2^60).
+ARTICLE_ID_BASE = 1 << 62
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges as ``(a, b)`` with ``a > b``, self-loops and repeats removed."""
+    return (edges.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+    return _canonical(both.join(low, "u").where(F.col("v") > F.col("u"))
+                      .select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    low = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+    moved = edges.join(low, edges.a == low.u).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _canonical(moved.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+
+
+def star_components(nodes: DataFrame, edges: DataFrame, checkpoint, max_rounds: int = 200) -> DataFrame:
+    """``(authorid, component, size)`` by alternating large-star and small-star rounds.
+
+    ``nodes`` has ``authorid``; ``edges`` has ``(pmid, authorid)``.  Articles get
+    distinct ids from ``ARTICLE_ID_BASE`` up, fixed by a checkpoint before use.
+    """
+    articles = checkpoint(edges.select("pmid").distinct()
+                          .withColumn("nid", F.monotonically_increasing_id() + F.lit(ARTICLE_ID_BASE)))
+    graph = checkpoint(_canonical(edges.join(articles, "pmid").select(F.col("nid").alias("a"),
+                                                                      F.col("authorid").alias("b"))))
+    size = graph.count()
+    for _ in range(max_rounds):
+        nxt = checkpoint(_small_star(_large_star(graph)))
+        nxt_size = nxt.count()
+        if nxt_size == size and nxt.exceptAll(graph).limit(1).count() == 0:
+            break
+        graph, size = nxt, nxt_size
+    else:
+        raise RuntimeError("components did not converge")
+    # a converged graph is a set of stars: every other node has one edge to its component's minimum
+    to_root = graph.groupBy(F.col("a").alias("authorid")).agg(F.min("b").alias("component"))
+    authors = nodes.select("authorid").distinct()
+    labels = (authors.join(to_root, "authorid", "left")
+              .select("authorid", F.coalesce("component", "authorid").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("authorid", "component", "size")

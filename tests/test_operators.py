@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from litcrawl.operators import articles as A
-from litcrawl.operators.graph import connected_components
+from litcrawl.operators.graph import connected_components, star_components
 from litcrawl.operators.relational import first_per_key, new_rows
 from litcrawl.operators.similarity import near_duplicates
 from litcrawl.operators import text as T
@@ -48,8 +48,9 @@ def test_components_match_union_find(spark):
     authors = [(i, f"n{i}") for i in (1, 2, 3, 4, 5, 6, 7, 10)]
     nodes = spark.createDataFrame(authors, "authorid long, authorname string").select("authorid").unionByName(
         spark.createDataFrame(links, "pmid string, authorid long").select("authorid"))
-    got = {r.authorid: (r.component, r.size) for r in connected_components(
-        nodes, spark.createDataFrame(links, "pmid string, authorid long"), materialize).collect()}
+    edges = spark.createDataFrame(links, "pmid string, authorid long")
+    got = {r.authorid: (r.component, r.size) for r in connected_components(nodes, edges, materialize).collect()}
+    stars = {r.authorid: (r.component, r.size) for r in star_components(nodes, edges, materialize).collect()}
     parent = {}
 
     def find(x):
@@ -72,6 +73,19 @@ def test_components_match_union_find(spark):
         comps.setdefault(find(a), []).append(a)
     want = {a: (min(c), len(c)) for c in comps.values() for a in c}
     assert got == want
+    assert stars == want
+
+
+def test_star_components_match_label_propagation_on_stored_links(spark, data_dir):
+    from litcrawl.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        links = read_table(spark, root, "stored_links")
+        nodes = read_table(spark, root, "stored_authors").select("authorid").unionByName(links.select("authorid"))
+        a = sorted(tuple(r) for r in connected_components(nodes, links, materialize).collect())
+        b = sorted(tuple(r) for r in star_components(nodes, links, materialize).collect())
+        assert a == b
 
 
 def _jaccard(a, b):
