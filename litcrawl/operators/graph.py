@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NotConverged(RuntimeError):
+    """Label propagation did not settle within its round limit."""
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint, max_rounds: int = 1000) -> DataFrame:
     """``(authorid, component, size)``: the smallest authorid reachable through
     shared articles, and the number of authors in that component.
@@ -41,11 +45,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint, max_rou
             break
         total = new_total
     else:
-        raise RuntimeError("components did not converge")
+        raise NotConverged(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("authorid", "component", "size")
 
 
+def components(nodes: DataFrame, edges: DataFrame, checkpoint, propagation_rounds: int = 10) -> DataFrame:
+    """Connected components: label propagation while it settles within
+    ``propagation_rounds`` (cheap rounds, enough for small-diameter graphs such
+    as collaboration networks), else the large-star/small-star method, whose
+    round count does not depend on the diameter."""
+    try:
+        return connected_components(nodes, edges, checkpoint, max_rounds=propagation_rounds)
+    except NotConverged:
+        return star_components(nodes, edges, checkpoint)
+
+
 # Article node ids start here; author ids must stay below it (MD5-drawn ids are under 2^60).
 ARTICLE_ID_BASE = 1 << 62
 

@@ -298,12 +298,12 @@ def approx_page_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1
 
 def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     """Authors grouped into connected collaboration networks through shared stored articles."""
-    from litcrawl.operators.graph import star_components
+    from litcrawl.operators.graph import components
     from litcrawl.session import materialize
 
     links = _t(spark, root, "stored_links")
     nodes = _t(spark, root, "stored_authors").select("authorid").unionByName(links.select("authorid"))
-    return star_components(nodes, links, materialize)
+    return components(nodes, links, materialize)
 
 
 def pending_backlog(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from litcrawl.operators import articles as A
-from litcrawl.operators.graph import connected_components, star_components
+from litcrawl.operators.graph import components, connected_components, star_components
 from litcrawl.operators.relational import first_per_key, new_rows
 from litcrawl.operators.similarity import near_duplicates
 from litcrawl.operators import text as T
@@ -74,6 +74,12 @@ def test_components_match_union_find(spark):
     want = {a: (min(c), len(c)) for c in comps.values() for a in c}
     assert got == want
     assert stars == want
+    # a long chain that label propagation cannot settle in 2 rounds switches to star rounds
+    chain = spark.createDataFrame([(f"p{i}", i) for i in range(12)] + [(f"p{i}", i + 1) for i in range(12)],
+                                  "pmid string, authorid long")
+    chain_nodes = chain.select("authorid")
+    hybrid = {r.authorid: (r.component, r.size) for r in components(chain_nodes, chain, materialize, 2).collect()}
+    assert hybrid == {i: (0, 13) for i in range(13)}
 
 
 def test_star_components_match_label_propagation_on_stored_links(spark, data_dir):
