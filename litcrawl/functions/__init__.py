@@ -1,0 +1 @@
+"""Per-row helpers (HTML tree, extraction rules) and reusable column expressions."""

@@ -1,0 +1 @@
+"""DataFrame operators: pages, extraction, articles, crawl, text, keywords, similarity, graphs."""

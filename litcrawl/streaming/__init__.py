@@ -1,0 +1 @@
+"""Structured Streaming over landed tables: file-stream reads and checkpointed, idempotent flows."""
