@@ -1,5 +1,8 @@
 """HTML selection rules on small hand-written pages."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from litcrawl.functions import extractors as X
 from litcrawl.functions.html import parse
 
@@ -92,3 +95,24 @@ def test_entities_in_text_and_attributes():
     a = doc.find("a")
     assert a.get("href") == "/q?a=1&b=2"
     assert a.text == "café é A &"
+
+
+# made-up markup fragments, combined at random into untidy pages
+_PIECES = ["<p>", "</p>", "<div class='a b'>", "</div>", "<li>", "</li>", "<a href='/x'>", "</a>", "<br>",
+           "</br>", "<br/>", "<script>if (a<b) {'</p>'}</script>", "<!-- <p>c</p> -->", "&amp;", "&#233;",
+           "&bogus;", "&", "<", ">", "text", "  ", "\n", "é", "</span>", "<b>", "<![CDATA[x]]>", "<!DOCTYPE html>",
+           "<pre>  </pre>", "<p class=docsum-pmid>1</p>", "<img src=x>", "<style>p{}</style>", "<?pi?>"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(_PIECES), max_size=40))
+def test_parser_never_fails_and_text_is_the_sum_of_its_parts(pieces):
+    html = "".join(pieces)
+    doc = parse(html)
+    top = "".join(c if isinstance(c, str) else c.text for c in doc.children)
+    assert doc.text == top
+    for e in doc.find_all():
+        assert e.text == "".join(c if isinstance(c, str) else c.text for c in e.children)
+    X.article_fields(html)
+    X.search_hits(html)
+    X.code_entries(html, "https://codes.example/CM/Codes")
