@@ -135,3 +135,32 @@ def test_word_statistics(spark, root):
     stats = {r.pmid: (r.tokens, r.words, r.distinct_words) for r in TJ.abstract_stats(spark, root).collect()}
     for pmid, c in words.items():
         assert stats[pmid] == (counts[pmid], sum(c.values()), len(c))
+
+
+def test_deep_crawl_matches_breadth_first_search(spark, root):
+    from litcrawl.operators.crawl import CODE_INDEX_ROOT
+    from litcrawl.plans.loads import crawl_code_hierarchy_deep_job
+
+    entries = X.extract_code_entries(spark, root).collect()
+    links = defaultdict(list)
+    for e in entries:
+        if e.url is not None:
+            links[e.page_url].append((e.url, e.code))
+    from litcrawl.operators.pages import current_pages
+
+    usable = {r.url for r in current_pages(read_table(spark, root, "code_pages")).select("url").collect()}
+    depth, code, frontier = {CODE_INDEX_ROOT: 0}, {}, [CODE_INDEX_ROOT]
+    d = 0
+    while frontier:
+        d += 1
+        found = {}
+        for page in frontier:
+            for url, c in links.get(page, []):
+                if url not in depth:
+                    found[url] = min(found.get(url, c), c)
+        for url, c in found.items():
+            depth[url], code[url] = d, c
+        frontier = sorted(found)
+    want = {u: (depth[u], code[u], u in usable) for u in code}
+    got = {r.url: (r.depth, r.code, r.fetched) for r in crawl_code_hierarchy_deep_job(spark, root).collect()}
+    assert got == want
