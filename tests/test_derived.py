@@ -164,3 +164,27 @@ def test_deep_crawl_matches_breadth_first_search(spark, root):
     want = {u: (depth[u], code[u], u in usable) for u in code}
     got = {r.url: (r.depth, r.code, r.fetched) for r in crawl_code_hierarchy_deep_job(spark, root).collect()}
     assert got == want
+
+
+def test_two_level_crawl_and_codes_load(spark, root):
+    from litcrawl.operators.crawl import CODE_INDEX_ROOT
+    from litcrawl.plans.loads import crawl_code_hierarchy_job, load_medical_conditions_job
+
+    entries = X.extract_code_entries(spark, root).collect()
+    by_page = defaultdict(list)
+    for e in entries:
+        by_page[e.page_url].append(e)
+    want = []
+    for parent in sorted(by_page[CODE_INDEX_ROOT], key=lambda e: e.pos):
+        want.append((parent.pos, 0, 1, None, parent.code, parent.url, parent.description))
+        if parent.url is not None:
+            for child in sorted(by_page.get(parent.url, []), key=lambda e: e.pos):
+                want.append((parent.pos, child.pos + 1, 2, parent.code, child.code, child.url,
+                             child.description.replace(".", "")))
+    got = sorted((tuple(r) for r in crawl_code_hierarchy_job(spark, root).collect()), key=lambda t: (t[0], t[1]))
+    assert got == want
+    first = {}
+    for row in want:
+        first.setdefault(row[4], (row[4], row[5], row[6]))
+    loaded = sorted(tuple(r) for r in load_medical_conditions_job(spark, root).collect())
+    assert loaded == sorted(first.values())
