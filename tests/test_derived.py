@@ -188,3 +188,32 @@ def test_two_level_crawl_and_codes_load(spark, root):
         first.setdefault(row[4], (row[4], row[5], row[6]))
     loaded = sorted(tuple(r) for r in load_medical_conditions_job(spark, root).collect())
     assert loaded == sorted(first.values())
+
+
+def test_terms_and_article_id_loads(spark, root):
+    from litcrawl.operators.pages import current_pages
+    from litcrawl.plans.loads import load_article_ids_job, load_health_terms_job
+
+    rows = sorted(X.extract_glossary(spark, root).collect(), key=lambda r: (r.page_pos, r.url, r.pos))
+    stored = {r.term for r in read_table(spark, root, "stored_terms").collect()}
+    first = {}
+    for r in rows:
+        first.setdefault(r.term, r.definition)
+    want_terms = sorted((t, d) for t, d in first.items() if t not in stored)
+    assert sorted(tuple(r) for r in load_health_terms_job(spark, root).collect()) == want_terms
+
+    pages = {r.url: r for r in current_pages(read_table(spark, root, "search_pages")).collect()}
+    hits_by_url = defaultdict(list)
+    for h in X.extract_search_hits(spark, root).collect():
+        hits_by_url[h.search_url].append(h)
+    queued = {r.pmid for r in _queue(spark, root)}
+    want_ids = {}
+    for r in rows:
+        url = "https://lit.example/?term=" + r.term.replace(" ", "%20") + "&page=1"
+        if url not in pages:
+            continue
+        for h in sorted(hits_by_url.get(url, []), key=lambda h: h.pos):
+            if h.pmid not in queued:
+                want_ids.setdefault(h.pmid, (h.pmid, h.url, h.term, False))
+    got_ids = sorted(tuple(r) for r in load_article_ids_job(spark, root).collect())
+    assert got_ids == sorted(want_ids.values())
