@@ -217,3 +217,21 @@ def test_terms_and_article_id_loads(spark, root):
                 want_ids.setdefault(h.pmid, (h.pmid, h.url, h.term, False))
     got_ids = sorted(tuple(r) for r in load_article_ids_job(spark, root).collect())
     assert got_ids == sorted(want_ids.values())
+
+
+def test_article_load_against_parsed_pages(spark, root, scratch):
+    from litcrawl.plans.loads import load_articles
+    from litcrawl.sources.store import Store
+
+    stored = _stored_pmids(spark, root)
+    pending = {r.pmid for r in _queue(spark, root) if r.ranyn is False and r.pmid not in stored}
+    parsed = {a.pmid: a for a in X.extract_articles(spark, root).collect()}
+    want = sorted((a.title, a.website_url, a.text, a.pmid, a.joi) for p, a in parsed.items()
+                  if p in pending and a.title is not None)
+    store = Store(spark, os.path.join(scratch, "store"), base=root)
+    got = sorted(tuple(r) for r in load_articles(read_table(spark, root, "article_pages"), store).collect())
+    assert got == want
+    ids = {r.authorname: r.authorid for r in store.read("stored_authors").collect()}
+    want_links = {(p, ids[n]) for p in {w[3] for w in want} for n in parsed[p].authors}
+    new_links = {(r.pmid, r.authorid) for r in read_table(spark, os.path.join(scratch, "store"), "stored_links").collect()}
+    assert new_links == want_links
