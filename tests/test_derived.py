@@ -235,3 +235,18 @@ def test_article_load_against_parsed_pages(spark, root, scratch):
     want_links = {(p, ids[n]) for p in {w[3] for w in want} for n in parsed[p].authors}
     new_links = {(r.pmid, r.authorid) for r in read_table(spark, os.path.join(scratch, "store"), "stored_links").collect()}
     assert new_links == want_links
+
+
+def test_merged_queue_against_python(spark, root):
+    from litcrawl.plans.loads import merge_search_hits_job
+
+    queue = _queue(spark, root)
+    queued = {r.pmid for r in queue}
+    best = {}
+    for h in X.all_search_hits(spark, root).collect():
+        key = (h.fetched_at, h.fetch_id, h.pos)
+        if h.pmid not in queued and (h.pmid not in best or key < best[h.pmid][0]):
+            best[h.pmid] = (key, (h.pmid, h.url, h.term, False))
+    want = sorted([tuple(r) for r in queue] + [v for _k, v in best.values()], key=repr)
+    got = sorted((tuple(r) for r in merge_search_hits_job(spark, root).collect()), key=repr)
+    assert got == want
