@@ -250,3 +250,42 @@ def test_merged_queue_against_python(spark, root):
     want = sorted([tuple(r) for r in queue] + [v for _k, v in best.values()], key=repr)
     got = sorted((tuple(r) for r in merge_search_hits_job(spark, root).collect()), key=repr)
     assert got == want
+
+
+def test_term_profiles_top_words_and_near_duplicates(spark, root):
+    import itertools
+
+    tokens = TJ.tokenize(spark, root).collect()
+    words = defaultdict(list)
+    for t in sorted(tokens, key=lambda t: (t.pmid, t.sentence, t.pos)):
+        if any(ch.isalpha() for ch in t.token):
+            words[t.pmid].append(t.token.lower())
+    term_of = {r.pmid: r.term for r in _queue(spark, root)}
+    per_term = defaultdict(lambda: defaultdict(lambda: [0, 0]))
+    for pmid, ws in words.items():
+        if pmid in term_of:
+            for w, n in Counter(ws).items():
+                per_term[term_of[pmid]][w][0] += 1
+                per_term[term_of[pmid]][w][1] += n
+    want = {}
+    for term, stats in per_term.items():
+        ranked = sorted(stats.items(), key=lambda kv: (-kv[1][0], -kv[1][1], kv[0]))[:5]
+        want[term] = [(i + 1, w, d, o) for i, (w, (d, o)) in enumerate(ranked)]
+    got = defaultdict(list)
+    for r in TJ.term_keyword_profile(spark, root).collect():
+        got[r.term].append((r.rank, r.word, r.docs, r.occurrences))
+    assert {t: sorted(v) for t, v in got.items()} == want
+
+    totals = Counter(w for ws in words.values() for w in ws)
+    total = sum(totals.values())
+    assert {r.word: r.occurrences for r in TJ.approx_top_words(spark, root).collect()} == \
+        {w: n for w, n in totals.items() if n > 0.001 * total}
+
+    shingles = {p: {tuple(ws[i:i + 5]) for i in range(len(ws) - 4)} for p, ws in words.items() if len(ws) >= 5}
+    exact = {}
+    for a, b in itertools.combinations(sorted(shingles), 2):
+        j = len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
+        exact[(a, b)] = j
+    got_pairs = {(r.pmid_a, r.pmid_b): r.similarity for r in TJ.near_duplicate_abstracts(spark, root).collect()}
+    assert {k for k, j in exact.items() if j >= 0.9} <= set(got_pairs)
+    assert all(exact[k] >= 0.7 and abs(exact[k] - v) <= 0.1 for k, v in got_pairs.items())
