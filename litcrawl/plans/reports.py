@@ -503,3 +503,10 @@ SELECT p.pmid, p.url, p.term, coalesce(l.fetches, 0) AS fetches, coalesce(l.ok_f
             WHEN l.status <> 200 THEN 'http_error' ELSE 'ready' END AS state
 FROM p LEFT JOIN latest l ON l.url = p.url
 """
+
+GLOSSARY_PAGES_REPLAYED_SQL = """
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC)
+                               AS rn FROM glossary_pages) WHERE rn = 1)
+SELECT url, page_pos, html, fetched_at FROM latest
+WHERE NOT EXISTS (SELECT 1 FROM latest b WHERE b.status IS DISTINCT FROM 200)
+"""

@@ -29,6 +29,7 @@ CASES = [
     (R.stuck_queue_items, R.REPEATEDLY_FETCHED_QUEUE_ITEMS_SQL),
     (R.quarantine_bad_fetches, R.BAD_FETCH_REASONS_SQL),
     (R.replay_fetch_lenient, R.QUEUE_URLS_REPLAYED_SQL),
+    (R.replay_fetch_strict, R.GLOSSARY_PAGES_REPLAYED_SQL),
     (R.fetch_request_log, R.SEARCH_REQUEST_LOG_SQL),
     (X.build_search_urls, X.TERM_SEARCH_URLS_SQL),
     (R.pending_backlog, R.PENDING_BACKLOG_SQL),
