@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcrawl.llm import language, mixing, pii, quality, repetition, shards
+from litcrawl.llm import bpe, language, mixing, pii, quality, repetition, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,12 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(documents.where(_fold(5) != 0).join(labels, "doc_id"))
     scored = quality.score(documents.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary, and decode the ids again."""
+    ranks = bpe.rank_file()
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
