@@ -26,7 +26,7 @@ from litcrawl.llm.workers import map_batches
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 1 << 21
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 # One row a word; finished words leave the recursion with a null pair.
 MERGE_WORDS_SQL = """
@@ -49,9 +49,11 @@ WITH RECURSIVE merged(word, ids, pair) AS (
 SELECT ids FROM merged WHERE pair IS NULL ORDER BY word
 """
 
+# The connection has one thread, so the aggregate meets the tokens in the order of the subquery.
 DECODE_SQL = """
-SELECT string_agg(bytes, '' ORDER BY position) AS bytes
-FROM tokens JOIN vocabulary USING (id) GROUP BY text ORDER BY text
+SELECT string_agg(bytes, '') AS bytes
+FROM (SELECT text, bytes FROM tokens JOIN vocabulary USING (id) ORDER BY position)
+GROUP BY text ORDER BY text
 """
 
 
@@ -69,9 +71,9 @@ class Codec:
                   if token[:i] in self.ranks and token[i:] in self.ranks]
         pairs, ranks = zip(*merges) if merges else ((), ())
         self._fill("merges", first_second=pa.array(pairs, pa.int64()), rank=pa.array(ranks, pa.int32()))
-        # A byte b is written as the character 256 + b, since a string can't hold every byte.
+        # A byte b is written as the character with code b, since a string can't hold every byte.
         self._fill("vocabulary", id=pa.array(self.ranks.values(), pa.int32()),
-                   bytes=pa.array("".join(chr(256 + b) for b in token) for token in self.ranks))
+                   bytes=pa.array(token.decode("latin-1") for token in self.ranks))
 
     def _fill(self, table: str, **columns: pa.Array) -> None:
         self.db.register("given", pa.table(columns))
@@ -117,7 +119,7 @@ class Codec:
                                              "position": np.arange(len(ids), dtype=np.int32), "id": ids}))
         found = iter(self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].to_pylist())
         self.db.unregister("tokens")
-        return [next(found).encode("utf-16-le")[::2] if count else b"" for count in counts]
+        return [next(found).encode("latin-1") if count else b"" for count in counts]
 
 
 @lru_cache(maxsize=1)
@@ -145,29 +147,33 @@ def _parts(column: pa.Array, most: int) -> Iterable[list]:
         yield part
 
 
-def encode(documents: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(documents: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """``documents`` with the token ids of ``text``, as little-endian 32-bit integers.
 
-    Null and empty texts give no ids; repeated rows give equal ones.  An existing
-    column named like ``ids`` is replaced.
+    Given a name for ``decoded``, a column of the bytes that the ids stand for
+    follows.  Null and empty texts give no ids; repeated rows give equal ones.
+    Existing columns of these names are replaced.
     """
-    return _with_bytes(documents, ranks, text, ids, Codec.encode)
+    steps = [(text, ids, Codec.encode)] + ([(ids, decoded, Codec.decode)] if decoded else [])
+    return _convert(documents, ranks, steps)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes its ``ids`` stand for; null or no ids give no bytes."""
-    return _with_bytes(encoded, ranks, ids, decoded, Codec.decode)
+    return _convert(encoded, ranks, [(ids, decoded, Codec.decode)])
 
 
-def _with_bytes(df: DataFrame, ranks: bytes, source: str, target: str, convert) -> DataFrame:
-    kept = df.select(*[c for c in df.columns if c != target])
-    at = kept.columns.index(source)
+def _convert(df: DataFrame, ranks: bytes, steps: list) -> DataFrame:
+    targets = [target for _, target, _ in steps]
+    kept = df.select(*[c for c in df.columns if c not in targets])
 
     def apply(batches):
         for batch in batches:
-            values = [value for part in _parts(batch.column(at), SLICE_CHARS)
-                      for value in convert(codec(ranks), part)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())],
-                                             names=[*batch.schema.names, target])
+            for source, target, convert in steps:
+                values = [value for part in _parts(batch.column(source), SLICE_CHARS)
+                          for value in convert(codec(ranks), part)]
+                batch = batch.append_column(target, pa.array(values, pa.binary()))
+            yield batch
 
-    return map_batches(kept, apply, StructType([*kept.schema.fields, StructField(target, BinaryType())]))
+    return map_batches(kept, apply, StructType([*kept.schema.fields, *(StructField(t, BinaryType()) for t in targets)]))

@@ -77,8 +77,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode the ids again."""
-    ranks = bpe.rank_file()
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode(encoded, ranks).select(
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode(documents, bpe.rank_file(), decoded="decoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
