@@ -8,11 +8,13 @@ digests here; the operators themselves return them in full.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcrawl.llm import bpe, language, mixing, pii, quality, repetition, shards
+from litcrawl.llm import bpe, language, mixing, pii, quality, repetition, shards, shingle_join, version_sketch
+from litcrawl.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,36 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode(documents, bpe.rank_file(), decoded="decoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by links between nearly equal sets of five-word shingles."""
+    return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
+
+
+def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited version of it, and compare it with that and the next document.
+
+    The edit replaces the last quarter of a text by the start of the next one.
+    """
+    work = work_dir(spark)
+    documents = version_sketch.with_next(_table(spark, folder, "documents"))
+    length = F.length("text")
+    edited = documents.withColumn("edited", F.concat(
+        F.left("text", (length - F.floor(length / 4)).cast("int")), "next_head"))
+    stored = f"{work}/versions-{uuid.uuid4().hex}"
+    edited.select(
+        "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        version_sketch.paragraph_digests("text").alias("own"), version_sketch.paragraph_digests("edited").alias("edited"),
+        F.col("next_digests").alias("next")).write.parquet(stored)
+    versions = spark.read.parquet(stored)
+    pairs = versions.select(F.col("doc_id").alias("key"), F.col("own").alias("left"), F.explode(F.array(
+        F.struct(F.lit("edited").alias("part"), F.col("edited").alias("right")),
+        F.struct(F.lit("next").alias("part"), F.col("next").alias("right")))).alias("other")).select(
+        "key", "other.part", "left", "other.right")
+    like = version_sketch.likeness(pairs).groupBy(F.col("key").alias("doc_id")).agg(
+        F.max(F.when(F.col("part") == "edited", F.col("likeness"))).alias("near_edited"),
+        F.max(F.when(F.col("part") == "next", F.col("likeness"))).alias("near_next"))
+    return versions.join(like, "doc_id").select(
+        "doc_id", "n_chars", "edited_sha256", version_sketch.fingerprint("own").alias("fingerprint"),
+        version_sketch.fingerprint("edited").alias("edited_fingerprint"), "near_edited", "near_next")
