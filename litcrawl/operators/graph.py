@@ -1,19 +1,10 @@
-"""Connected components of the author-article graph.
-
-Two methods, both labelling a component with its smallest author id:
-
-* :func:`star_components` alternates the large-star and small-star edge
-  rewrites (Kiveris et al., "Connected Components in MapReduce and Beyond",
-  SoCC 2014) until the edge set stops changing; the number of rounds grows
-  with the logarithm of the component size, not with its diameter.  Articles
-  are nodes too, numbered above every author id, so a component's minimum
-  node is its smallest author.
-* :func:`connected_components` propagates labels over the bipartite graph
-  (each article takes the smallest label of its authors, each author the
-  smallest of its articles); it needs as many rounds as the graph is wide.
-
-Each round is joins and map-side-combined aggregates, checkpointed to keep
-the plan short.
+"""Connected components of a graph given as a table of edges.
+
+Alternates the large-star and small-star edge rewrites (Kiveris et al.,
+"Connected Components in MapReduce and Beyond", SoCC 2014) until the edges stop
+changing.  The number of rounds grows with the logarithm of the component size,
+not with its diameter.  Each round is joins and map-side-combined aggregates,
+checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
@@ -22,49 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NotConverged(RuntimeError):
-    """Label propagation did not settle within its round limit."""
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint, max_rounds: int = 1000) -> DataFrame:
-    """``(authorid, component, size)``: the smallest authorid reachable through
-    shared articles, and the number of authors in that component.
-
-    ``nodes`` has ``authorid``; ``edges`` has ``(pmid, authorid)``.
-    """
-    links = checkpoint(edges.select("pmid", "authorid").distinct())
-    labels = checkpoint(nodes.select("authorid").distinct().withColumn("component", F.col("authorid")))
-    total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        per_article = links.join(labels, "authorid").groupBy("pmid").agg(F.min("component").alias("c"))
-        per_author = links.join(per_article, "pmid").groupBy("authorid").agg(F.min("c").alias("c"))
-        labels = checkpoint(labels.join(per_author, "authorid", "left").select(
-            "authorid", F.least(F.col("component"), F.coalesce(F.col("c"), F.col("component"))).alias("component")))
-        new_total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise NotConverged(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("authorid", "component", "size")
-
-
-def components(nodes: DataFrame, edges: DataFrame, checkpoint, propagation_rounds: int = 10) -> DataFrame:
-    """Connected components: label propagation while it settles within
-    ``propagation_rounds`` (cheap rounds, enough for small-diameter graphs such
-    as collaboration networks), else the large-star/small-star method, whose
-    round count does not depend on the diameter."""
-    try:
-        return connected_components(nodes, edges, checkpoint, max_rounds=propagation_rounds)
-    except NotConverged:
-        return star_components(nodes, edges, checkpoint)
-
-
-# Article node ids start here; author ids must stay below it (MD5-drawn ids are under 2^60).
-ARTICLE_ID_BASE = 1 << 62
-
-
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as ``(a, b)`` with ``a > b``, self-loops and repeats removed."""
     return (edges.where(F.col("a") != F.col("b"))
@@ -72,6 +20,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to its smallest neighbour."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
@@ -80,34 +29,49 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every smaller neighbour of a node, and the node itself, to the smallest of them."""
     low = edges.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
     moved = edges.join(low, edges.a == low.u).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _canonical(moved.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
 
 
-def star_components(nodes: DataFrame, edges: DataFrame, checkpoint, max_rounds: int = 200) -> DataFrame:
-    """``(authorid, component, size)`` by alternating large-star and small-star rounds.
+def edge_components(edges: DataFrame, checkpoint) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (``a``, ``b``, both long).
+
+    A component is named by its smallest node.  Runs until a round leaves the
+    edges as they were, whatever number of rounds that takes.
+    """
+    def state(graph: DataFrame):
+        return tuple(graph.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    graph = checkpoint(_canonical(edges))
+    before, now = None, state(graph)
+    while now != before:
+        graph = checkpoint(_small_star(_large_star(graph)))
+        before, now = now, state(graph)
+    # what is left are stars: every other node has one edge, to its component's smallest node
+    return (graph.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(graph.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+# Article node ids start here; author ids must stay below it (MD5-drawn ids are under 2^60).
+ARTICLE_ID_BASE = 1 << 62
+
+
+def components(nodes: DataFrame, edges: DataFrame, checkpoint) -> DataFrame:
+    """``(authorid, component, size)``: the smallest authorid reachable through
+    shared articles, and the number of authors in that component.
 
-    ``nodes`` has ``authorid``; ``edges`` has ``(pmid, authorid)``.  Articles get
-    distinct ids from ``ARTICLE_ID_BASE`` up, fixed by a checkpoint before use.
+    ``nodes`` has ``authorid``; ``edges`` has ``(pmid, authorid)``.  Articles are
+    nodes too, numbered above every author id, so that a component's smallest
+    node is an author.
     """
     articles = checkpoint(edges.select("pmid").distinct()
                           .withColumn("nid", F.monotonically_increasing_id() + F.lit(ARTICLE_ID_BASE)))
-    graph = checkpoint(_canonical(edges.join(articles, "pmid").select(F.col("nid").alias("a"),
-                                                                      F.col("authorid").alias("b"))))
-    size = graph.count()
-    for _ in range(max_rounds):
-        nxt = checkpoint(_small_star(_large_star(graph)))
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.exceptAll(graph).limit(1).count() == 0:
-            break
-        graph, size = nxt, nxt_size
-    else:
-        raise RuntimeError("components did not converge")
-    # a converged graph is a set of stars: every other node has one edge to its component's minimum
-    to_root = graph.groupBy(F.col("a").alias("authorid")).agg(F.min("b").alias("component"))
-    authors = nodes.select("authorid").distinct()
-    labels = (authors.join(to_root, "authorid", "left")
+    graph = edges.join(articles, "pmid").select(F.col("nid").alias("a"), F.col("authorid").alias("b"))
+    found = edge_components(graph, checkpoint)
+    labels = (nodes.select("authorid").distinct()
+              .join(found.withColumnRenamed("node", "authorid"), "authorid", "left")
               .select("authorid", F.coalesce("component", "authorid").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("authorid", "component", "size")
