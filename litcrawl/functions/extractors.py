@@ -1,17 +1,17 @@
-"""Per-page extraction rules, applied to one HTML string at a time.
+"""What to take from one page, as plain tuples.
 
-Each function returns plain tuples; :mod:`litcrawl.operators.extract` runs
-them over Arrow batches and turns the tuples into rows.  Selectors are
-parameters whose defaults are the markup of the scraped sites.
+:mod:`litcrawl.operators.extract` runs these functions over Arrow batches and
+turns the tuples into rows.  Selectors are pairs of a tag and a class, with the
+markup of the scraped sites as defaults.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from urllib.parse import urljoin
 
-from litcrawl.functions.html import Element, parse
+from litcrawl.functions.html import Page
 
-# Selectors of the scraped sites: (tag, class) pairs.
 GLOSSARY_CONTAINER = ("div", "max-w-md-lg mx-auto")
 CODE_LINK = ("a", "identifier")
 SEARCH_HIT_CLASS = "docsum-pmid"
@@ -20,83 +20,73 @@ ARTICLE_AUTHOR = ("a", "full-name")
 ARTICLE_IDENTIFIER = ("a", "id-link")
 ARTICLE_ABSTRACT = ("div", "abstract-content selected")
 
-
-_URL_EDGE_SPACE = "\t\n\x0c\r "
-_URL_INNER_DROP = str.maketrans("", "", "\t\n\r")
+_LINE_BREAKS = str.maketrans("", "", "\t\n\r")
 
 
 def resolve(base: str | None, href: str | None) -> str | None:
-    """``href`` made absolute against ``base`` by standard reference resolution.
+    """``href`` made absolute against ``base`` as browsers do it.
 
-    As browsers do, leading and trailing ASCII whitespace and any tab or
-    newline inside the reference are ignored.
+    ASCII blanks around the reference, and tabs and line breaks inside, don't count.
     """
-    if href is None or base is None:
+    if base is None or href is None:
         return None
-    return urljoin(base, href.strip(_URL_EDGE_SPACE).translate(_URL_INNER_DROP))
+    return urljoin(base, href.strip("\t\n\f\r ").translate(_LINE_BREAKS))
 
 
 def select(html: str, tag: str | None = None, css_class: str | None = None,
            within: tuple | None = None, first: bool = False) -> list[tuple]:
-    """Elements by tag and/or class, optionally inside the first ``within``
-    container; returns ``(text, href)`` for each, in document order."""
-    root: Element | None = parse(html)
-    if within is not None:
-        root = root.find(*within)
-        if root is None:
-            return []
-    found = root.find_all(tag, css_class)
-    if first:
-        found = found[:1]
-    return [(e.text, e.get("href")) for e in found]
+    """``(text, href)`` of the fitting elements, all or the first, of the page or of
+    the first ``within`` container."""
+    page = Page(html)
+    containers = page.select(*within)[:1] if within else [None]
+    found = [element for container in containers for element in page.select(tag, css_class, container)]
+    return [(page.text_of(e), e.attributes.get("href")) for e in found[:1 if first else None]]
 
 
 def container_paragraphs(html: str, container: tuple = GLOSSARY_CONTAINER, strip: bool = False) -> list[tuple]:
-    """Text of every ``p`` inside the first matching container, nested ones included."""
-    box = parse(html).find(*container)
-    if box is None:
-        return []
-    return [((p.text.strip() if strip else p.text),) for p in box.find_all("p")]
+    """Text of every ``p`` inside the first such container, nested ones included."""
+    texts = (text for text, _ in select(html, "p", within=container))
+    return [(text.strip() if strip else text,) for text in texts]
 
 
 def code_entries(html: str, page_url: str, link: tuple = CODE_LINK) -> list[tuple]:
-    """``(code, href, url, description)`` for each ``li`` holding a code link.
+    """``(code, href, url, description)`` of each list item that holds a code link.
 
-    ``code`` is the stripped text of the first such link, ``url`` its ``href``
-    resolved against the page, ``description`` the stripped text of the whole
-    ``li`` (nested items and the code included).
+    The code is the item's first such link; the description is all of the item.
     """
-    out = []
-    for li in parse(html).find_all("li"):
-        a = li.find(*link)
-        if a is None:
-            continue
-        href = a.get("href")
-        out.append((a.text.strip(), href, resolve(page_url, href), li.text.strip()))
-    return out
+    page = Page(html)
+    links = page.select(*link)
+    places = [element.place for element in links]
+    entries = []
+    for item in page.select("li"):
+        following = bisect_right(places, item.place)
+        if following < len(links) and places[following] < item.last:
+            href = links[following].attributes.get("href")
+            entries.append((page.text_of(links[following]).strip(), href, resolve(page_url, href), page.text_of(item).strip()))
+    return entries
 
 
 def page_links(html: str, page_url: str) -> list[tuple]:
-    """``(href, url)`` for each ``a`` with an ``href``, resolved against the page."""
-    return [(a.get("href"), resolve(page_url, a.get("href"))) for a in parse(html).find_all("a", attr="href")]
+    """``(href, url)`` of each link that has an ``href``."""
+    return [(href, resolve(page_url, href)) for _, href in select(html, "a") if href is not None]
 
 
 def search_hits(html: str, css_class: str = SEARCH_HIT_CLASS) -> list[tuple]:
-    """Unstripped text of each element of any tag carrying the hit class."""
-    return [(e.text,) for e in parse(html).find_all(None, css_class)]
+    """Unstripped text of each element of any tag with the hit class."""
+    return [(text,) for text, _ in select(html, css_class=css_class)]
 
 
 def article_fields(html: str | None) -> tuple:
-    """``(title, authors, joi, text)`` of an article page.
+    """``(title, authors, joi, text)`` of an article page; what is missing is empty.
 
-    A missing element gives ``''`` (or ``[]`` for authors).  ``text`` joins the
-    stripped abstract paragraphs with one space.
+    Title and identifier are those that come first.  The text is the abstract's
+    paragraphs, joined by single spaces.
     """
-    doc = parse(html)
-    title = doc.find(*ARTICLE_TITLE)
-    authors = [a.text for a in doc.find_all(*ARTICLE_AUTHOR)]
-    joi = doc.find(*ARTICLE_IDENTIFIER)
-    box = doc.find(*ARTICLE_ABSTRACT)
-    text = " ".join(p.text.strip() for p in box.find_all("p")) if box is not None else ""
-    return (title.text.strip() if title is not None else "", authors,
-            joi.text.strip() if joi is not None else "", text)
+    page = Page(html)
+
+    def texts(selector: tuple, within=None) -> list[str]:
+        return [page.text_of(element) for element in page.select(*selector, within)]
+
+    paragraphs = [text.strip() for abstract in page.select(*ARTICLE_ABSTRACT)[:1] for text in texts(("p", None), abstract)]
+    title, identifier = (next(iter(texts(s)), "").strip() for s in (ARTICLE_TITLE, ARTICLE_IDENTIFIER))
+    return title, texts(ARTICLE_AUTHOR), identifier, " ".join(paragraphs)

@@ -1,251 +1,112 @@
-"""A small HTML tree for per-row extraction inside Arrow batches.
-
-Pages are parsed with the standard library tokenizer (``html.parser``) and
-built into a tree with the forgiving rules that scraped pages need:
-
-* Tags are never closed implicitly: an unclosed ``p`` or ``li`` contains
-  everything after it up to the end tag of an enclosing element.
-* An end tag closes back to the nearest open element of that name; an end
-  tag with no open match is ignored.  Void elements (``br``, ``img``, ...)
-  hold nothing.
-* Text is the concatenation of descendant text nodes with entities decoded.
-  Comments, declarations and the bodies of ``script``, ``style``,
-  ``template``, ``rt`` and ``rp`` are not text.
-* A text run made only of ASCII whitespace shrinks to one newline (if it
-  holds one) or one space, except inside ``pre`` and ``textarea``.
-* A class selector without a space matches any one class of the element; one
-  with a space must equal the element's whole class list, in order.
-
-Markup inside ``script`` and ``style`` is raw text, never elements.
-
-This module is a per-row helper: Spark partitions the pages and calls it on
-Arrow batches (see :mod:`litcrawl.operators.extract`).
+"""One pass over a page: its text, and where in it every element begins and ends.
+
+No tree is built.  A page becomes one string and a flat list of elements in
+document order.  Each knows its stretch of the string and where in the list its
+descendants end, so the text of an element is a slice, and so are its descendants.
+
+The rules for untidy pages:
+
+* an element without an end tag lasts until one that encloses it ends;
+* an end tag without an open element, and one of an element that can hold
+  nothing, such as ``br``, has no effect;
+* comments and what stands in scripts, styles, templates and ruby annotations
+  are not text, and tags in there are not elements;
+* blanks alone between two tags count as one line feed if they hold one, else as
+  one space, but stay as they are in ``pre`` and ``textarea``.
 """
 
 from __future__ import annotations
 
-import re
-from html.entities import html5 as _HTML5
+from collections import defaultdict
 from html.parser import HTMLParser
 
-# Elements that can hold nothing, closed as soon as they open.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input keygen link menuitem meta param source "
-    "track wbr basefont bgsound command frame image isindex nextid spacer".split()
-)
-# Elements whose strings are not part of an element's text.
-HIDDEN_STRING_ELEMENTS = frozenset(["script", "style", "template", "rt", "rp"])
-# Elements inside which whitespace-only text is kept as is.
-PRESERVE_WHITESPACE = frozenset(["pre", "textarea"])
-# ASCII whitespace as used by the whitespace-only test.
-_ASCII_SPACE = {ord(c): None for c in " \n\t\x0c\r"}
-# Named character references, keyed without the trailing semicolon.
-_ENTITIES = {}
-for _name, _char in _HTML5.items():
-    _ENTITIES.setdefault(_name.rstrip(";"), _char)
-_CLASS_SPLIT = re.compile(r"\S+")
+EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+TEXTLESS_TAGS = ("script", "style", "template", "rt", "rp")
+VERBATIM_TAGS = ("pre", "textarea")
 
 
 class Element:
-    """One element: lower-case name, attributes, class list and children.
-
-    Children are ``Element`` objects or ``str`` text nodes that count as text.
-    """
-
-    __slots__ = ("name", "attrs", "classes", "children", "_text")
-
-    def __init__(self, name: str, attrs: dict):
-        self.name = name
-        self.attrs = attrs
-        cls = attrs.get("class")
-        self.classes = _CLASS_SPLIT.findall(cls) if cls else []
-        self.children: list = []
-        self._text = None
-
-    def get(self, attr: str):
-        return self.attrs.get(attr)
-
-    @property
-    def text(self) -> str:
-        if self._text is None:
-            parts: list[str] = []
-            stack = [iter(self.children)]
-            while stack:
-                for child in stack[-1]:
-                    if isinstance(child, str):
-                        parts.append(child)
-                    else:
-                        stack.append(iter(child.children))
-                        break
-                else:
-                    stack.pop()
-            self._text = "".join(parts)
-        return self._text
-
-    def iter_descendants(self):
-        """Descendant elements in document order (the element itself excluded)."""
-        stack = [iter(self.children)]
-        while stack:
-            for child in stack[-1]:
-                if not isinstance(child, str):
-                    yield child
-                    stack.append(iter(child.children))
-                    break
-            else:
-                stack.pop()
-
-    def find_all(self, name: str | None = None, css_class: str | None = None, attr: str | None = None):
-        """All matching descendants in document order, nested matches included."""
-        return [e for e in self.iter_descendants() if matches(e, name, css_class, attr)]
-
-    def find(self, name: str | None = None, css_class: str | None = None, attr: str | None = None):
-        """The first matching descendant in document order, or ``None``."""
-        for e in self.iter_descendants():
-            if matches(e, name, css_class, attr):
-                return e
-        return None
-
-
-def matches(e: Element, name: str | None, css_class: str | None, attr: str | None = None) -> bool:
-    """Whether element ``e`` has tag ``name``, class ``css_class`` and attribute ``attr``."""
-    if name is not None and e.name != name:
-        return False
-    if attr is not None and attr not in e.attrs:
-        return False
-    if css_class is not None:
-        if not e.classes:
-            return False
-        if css_class not in e.classes and " ".join(e.classes) != css_class:
+    """A tag with its attributes, the stretch ``start:end`` of the page's text that it
+    encloses, and ``place:last``, itself and its descendants in the list of elements."""
+
+    __slots__ = ("tag", "attributes", "start", "end", "place", "last")
+
+    def __init__(self, tag: str, attributes: dict[str, str], start: int, place: int):
+        self.tag, self.attributes = tag, attributes
+        self.start = self.end = start
+        self.place, self.last = place, place + 1
+
+    def fits(self, tag: str | None, css_class: str | None) -> bool:
+        """Whether the tag is ``tag`` and one of the classes, or all of them in order, is ``css_class``."""
+        if tag not in (None, self.tag):
             return False
-    return True
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=False)
-        self.root = Element("[document]", {})
-        self.stack = [self.root]
-        self.open_counts: dict[str, int] = {}
-        self.data: list[str] = []
-        self.hidden_depth = 0
-        self.preserve_depth = 0
-        self.closed_void: list[str] = []
-
-    # text runs -------------------------------------------------------
-    def _flush(self, keep: bool = True):
-        if not self.data:
-            return
-        text = "".join(self.data)
-        self.data = []
-        if not keep or self.hidden_depth:
-            return
-        if not self.preserve_depth and not text.translate(_ASCII_SPACE):
-            text = "\n" if "\n" in text else " "
-        self.stack[-1].children.append(text)
+        if css_class is None:
+            return True
+        classes = self.attributes.get("class", "").split()
+        return css_class in classes or (" " in css_class and css_class == " ".join(classes))
+
+
+class Page(HTMLParser):
+    """The ``text`` and ``elements`` of an HTML page."""
+
+    def __init__(self, html: str | None):
+        super().__init__(convert_charrefs=True)
+        self.elements: list[Element] = []
+        self._written: list[str] = []
+        self._length = 0
+        self._run: list[str] = []  # text since the last tag or comment
+        self._open: list[Element] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)  # where in _open each tag stands
+        self.feed(html or "")
+        self.close()
+        self._end_from(0)
+        self.text = "".join(self._written)
 
-    def handle_data(self, data):
-        self.data.append(data)
-
-    def handle_entityref(self, name):
-        char = _ENTITIES.get(name)
-        self.data.append(char if char is not None else "&" + name)
-
-    def handle_charref(self, name):
-        try:
-            code = int(name[1:], 16) if name[:1] in ("x", "X") else int(name)
-        except ValueError:
-            code = -1
-        data = None
-        if 0 <= code < 256:
-            try:
-                data = bytes([code]).decode("windows-1252")
-            except UnicodeDecodeError:
-                data = None
-        if not data:
-            try:
-                data = chr(code)
-            except (ValueError, OverflowError):
-                data = None
-        self.data.append(data or "\N{REPLACEMENT CHARACTER}")
-
-    def _non_text(self, _data=""):
-        self._flush()
-        self.data = [_data]
-        self._flush(keep=False)
-
-    handle_comment = _non_text
-    handle_decl = _non_text
-    handle_pi = _non_text
-
-    def unknown_decl(self, data):
-        if data.upper().startswith("CDATA["):
-            self._flush()
-            self.data.append(data[len("CDATA["):])
-            self._flush()
-        else:
-            self._non_text(data)
-
-    # tags ------------------------------------------------------------
-    def handle_starttag(self, tag, attrs, void_closes=True):
-        self._flush()
-        attr_map = {}
-        for k, v in attrs:
-            attr_map[k] = "" if v is None else v
-        el = Element(tag, attr_map)
-        self.stack[-1].children.append(el)
-        self.stack.append(el)
-        self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
-        if tag in HIDDEN_STRING_ELEMENTS:
-            self.hidden_depth += 1
-        if tag in PRESERVE_WHITESPACE:
-            self.preserve_depth += 1
-        if void_closes and tag in VOID_ELEMENTS:
-            self._close(tag)
-            self.closed_void.append(tag)
+    def select(self, tag: str | None = None, css_class: str | None = None, within: Element | None = None) -> list[Element]:
+        """Fitting elements in document order, nested ones included."""
+        among = self.elements if within is None else self.elements[within.place + 1:within.last]
+        return [element for element in among if element.fits(tag, css_class)]
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs, void_closes=False)
-        self._close(tag)
+    def text_of(self, element: Element) -> str:
+        return self.text[element.start:element.end]
 
-    def handle_endtag(self, tag):
-        if tag in self.closed_void:
-            self.closed_void.remove(tag)
+    def _finish_run(self) -> None:
+        run = "".join(self._run)
+        self._run.clear()
+        if not run or any(self._depths[tag] for tag in TEXTLESS_TAGS):
             return
-        self._close(tag)
-
-    def _pop(self):
-        el = self.stack.pop()
-        self.open_counts[el.name] -= 1
-        if el.name in HIDDEN_STRING_ELEMENTS:
-            self.hidden_depth -= 1
-        if el.name in PRESERVE_WHITESPACE:
-            self.preserve_depth -= 1
-
-    def _close(self, tag):
-        self._flush()
-        if not self.open_counts.get(tag):
-            return
-        while len(self.stack) > 1:
-            name = self.stack[-1].name
-            self._pop()
-            if name == tag:
-                break
+        if not run.strip(" \n\t\f\r") and not any(self._depths[tag] for tag in VERBATIM_TAGS):
+            run = "\n" if "\n" in run else " "
+        self._written.append(run)
+        self._length += len(run)
+
+    def _end_from(self, depth: int) -> None:
+        self._finish_run()
+        for element in self._open[depth:]:
+            element.end, element.last = self._length, len(self.elements)
+            self._depths[element.tag].pop()
+        del self._open[depth:]
 
-    def finish(self) -> Element:
-        self.close()
-        self._flush()
-        while len(self.stack) > 1:
-            self._pop()
-        return self.root
+    def handle_startendtag(self, tag, attrs):
+        self._finish_run()
+        self.elements.append(Element(tag, {name: value or "" for name, value in attrs}, self._length, len(self.elements)))
 
+    def handle_starttag(self, tag, attrs):
+        self.handle_startendtag(tag, attrs)
+        if tag not in EMPTY_TAGS:
+            self._depths[tag].append(len(self._open))
+            self._open.append(self.elements[-1])
 
-def parse(html: str) -> Element:
-    """Parse one page into its document element."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    return builder.finish()
+    def handle_endtag(self, tag):
+        if self._depths[tag]:
+            self._end_from(self._depths[tag][-1])
+        else:
+            self._finish_run()
+
+    def handle_data(self, data):
+        self._run.append(data)
 
+    def handle_comment(self, data):
+        self._finish_run()
 
-def strip(text: str | None) -> str | None:
-    """Strip Unicode whitespace from both ends (as Python's ``str.strip``)."""
-    return None if text is None else text.strip()
+    handle_decl = handle_pi = unknown_decl = handle_comment

@@ -16,8 +16,8 @@ candidate ``kw`` with non-stopword terms ``t``:
 
     S(kw) = prod S(t) / (TF(kw) * (1 + sum S(t)))
 
-An interior stopword with bigram probability ``p`` (left-to-stopword times
-stopword-to-right) multiplies the product by ``2 - p`` and takes ``1 - p`` off
+An interior stopword with bigram probability ``p`` (the share of the left word's
+occurrences before it, times the share of the right word's after it) multiplies the product by ``2 - p`` and takes ``1 - p`` off
 the sum.  Lower scores are better.  Every statistic is a window keyed by
 ``pmid``, so documents are processed in parallel without a shuffle and none is
 collected.
@@ -131,8 +131,8 @@ def candidate_occurrences(annotated: DataFrame, max_n: int = 3) -> DataFrame:
             prod = prod * F.when(F.col(f"s{i}"), F.lit(1.0)).otherwise(F.col(f"x{i}"))
             total = total + F.when(F.col(f"s{i}"), F.lit(0.0)).otherwise(F.col(f"x{i}"))
         for i in range(1, n - 1):
-            # interior stopword: probability of the bigram into it times the bigram out of it
-            p = F.try_divide(F.col(f"b{i - 1}"), F.col(f"f{i - 1}")) * F.try_divide(F.col(f"b{i}"), F.col(f"f{i}"))
+            # interior stopword: share of the left word that leads into it, times share of the right word that comes out of it
+            p = F.try_divide(F.col(f"b{i - 1}"), F.col(f"f{i - 1}")) * F.try_divide(F.col(f"b{i}"), F.col(f"f{i + 1}"))
             prod = prod * F.when(F.col(f"s{i}"), 2 - p).otherwise(F.lit(1.0))
             total = total - F.when(F.col(f"s{i}"), 1 - p).otherwise(F.lit(0.0))
         grams.append(F.when(valid, F.struct(
@@ -148,21 +148,21 @@ def candidate_occurrences(annotated: DataFrame, max_n: int = 3) -> DataFrame:
                       F.try_divide(F.col("prod"), F.col("tf") * (1 + F.col("total"))).alias("score"))
 
 
-def selected_occurrences(tokens: DataFrame, stopwords: list[str], top_k: int = 30, max_n: int = 3) -> DataFrame:
-    """Occurrences of each document's ``top_k`` best keywords, with the keyword's ``rank``."""
+def selected_occurrences(tokens: DataFrame, stopwords: list[str], top_k: int | None = None, max_n: int = 3) -> DataFrame:
+    """Keyword occurrences with the keyword's ``rank`` in its document; given ``top_k``, of its best ones only."""
     occ = candidate_occurrences(annotate(tokens, stopwords), max_n)
     ranked = occ.withColumn("rank", F.dense_rank().over(
         Window.partitionBy("pmid").orderBy(F.col("score"), F.col("keyword"))))
-    return ranked.where(F.col("rank") <= top_k)
+    return ranked if top_k is None else ranked.where(F.col("rank") <= top_k)
 
 
-def extract_keywords(tokens: DataFrame, stopwords: list[str], top_k: int = 30, max_n: int = 3) -> DataFrame:
-    """The ``top_k`` best-scored candidates per document: ``pmid, rank, keyword, n, tf, score``."""
+def extract_keywords(tokens: DataFrame, stopwords: list[str], top_k: int | None = None, max_n: int = 3) -> DataFrame:
+    """Scored candidates per document, best first, all or the best ``top_k``: ``pmid, rank, keyword, n, tf, score``."""
     return (selected_occurrences(tokens, stopwords, top_k, max_n)
             .select("pmid", F.col("rank").cast("int").alias("rank"), "keyword", "n", "tf", "score").distinct())
 
 
-def keyword_occurrences(tokens: DataFrame, stopwords: list[str], top_k: int = 30, max_n: int = 3) -> DataFrame:
+def keyword_occurrences(tokens: DataFrame, stopwords: list[str], top_k: int | None = None, max_n: int = 3) -> DataFrame:
     """One row per occurrence of each selected keyword:
     ``pmid, keywords, begin, end, score, sentence``."""
     return selected_occurrences(tokens, stopwords, top_k, max_n).select(

@@ -15,12 +15,12 @@ def _prepared(spark, root):
 
 
 def extract_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """Scored candidate keyword n-grams of each abstract (best 30 per abstract)."""
+    """Scored candidate keyword n-grams of each abstract (all candidates, best first)."""
     return K.extract_keywords(*_prepared(spark, root))
 
 
 def article_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """One row per occurrence of each abstract's selected keywords, with score and sentence."""
+    """One row per occurrence of each abstract's keywords, with score and sentence."""
     return K.keyword_occurrences(*_prepared(spark, root))
 
 

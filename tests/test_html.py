@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from litcrawl.functions import extractors as X
-from litcrawl.functions.html import parse
+from litcrawl.functions.html import Page
 
 GLOSSARY_PAGE = """<p>outside: ignored</p>
 <div class="max-w-md-lg mx-auto">
@@ -33,7 +33,7 @@ def test_first_container_paragraphs_in_order():
 
 def test_class_with_space_must_match_whole_list():
     assert X.container_paragraphs('<div class="mx-auto max-w-md-lg"><p>swapped: ignored</p></div>') == []
-    assert parse('<div class="a b"><p>x</p></div>').find("div", "a") is not None
+    assert len(Page('<div class="a b"><p>x</p></div>').select("div", "a")) == 1
 
 
 def test_article_fields():
@@ -62,13 +62,12 @@ def test_script_and_comment_markup_is_not_an_element():
 
 
 def test_stray_end_tag_and_void_elements():
-    doc = parse("<p>x<br>y</br>z</span></p><p>next</p>")
-    assert [p.text for p in doc.find_all("p")] == ["xyz", "next"]
+    page = Page("<p>x<br>y</br>z</span></p><p>next</p>")
+    assert [page.text_of(p) for p in page.select("p")] == ["xyz", "next"]
 
 
 def test_whitespace_only_text_shrinks():
-    doc = parse("<div>\n   \n<p>a</p>  <p>b</p><pre>  </pre></div>")
-    assert doc.find("div").text == "\na b  "
+    assert Page("<div>\n   \n<p>a</p>  <p>b</p><pre>  </pre></div>").text == "\na b  "
 
 
 def test_code_entries_resolve_and_keep_whole_li_text():
@@ -91,10 +90,9 @@ def test_nested_list_items_are_each_entries():
 
 
 def test_entities_in_text_and_attributes():
-    doc = parse('<a href="/q?a=1&amp;b=2">caf&eacute; &#233; &#x41; &amp</a>')
-    a = doc.find("a")
-    assert a.get("href") == "/q?a=1&b=2"
-    assert a.text == "café é A &"
+    page = Page('<a href="/q?a=1&amp;b=2">caf&eacute; &#233; &#x41; &amp</a>')
+    assert page.elements[0].attributes["href"] == "/q?a=1&b=2"
+    assert page.text == "café é A &"
 
 
 # made-up markup fragments, combined at random into untidy pages
@@ -106,13 +104,14 @@ _PIECES = ["<p>", "</p>", "<div class='a b'>", "</div>", "<li>", "</li>", "<a hr
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(_PIECES), max_size=40))
-def test_parser_never_fails_and_text_is_the_sum_of_its_parts(pieces):
+def test_elements_of_untidy_pages_nest(pieces):
     html = "".join(pieces)
-    doc = parse(html)
-    top = "".join(c if isinstance(c, str) else c.text for c in doc.children)
-    assert doc.text == top
-    for e in doc.find_all():
-        assert e.text == "".join(c if isinstance(c, str) else c.text for c in e.children)
+    page = Page(html)
+    for place, element in enumerate(page.elements):
+        assert element.place == place < element.last <= len(page.elements)
+        assert 0 <= element.start <= element.end <= len(page.text)
+        for inner in page.elements[place + 1:element.last]:
+            assert inner.last <= element.last and element.start <= inner.start and inner.end <= element.end
     X.article_fields(html)
     X.search_hits(html)
     X.code_entries(html, "https://codes.example/CM/Codes")

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from litcrawl.operators import articles as A
-from litcrawl.operators.graph import components, connected_components, star_components
+from litcrawl.operators.graph import components
 from litcrawl.operators.relational import first_per_key, new_rows
 from litcrawl.operators.similarity import near_duplicates
 from litcrawl.operators import text as T
@@ -49,8 +49,7 @@ def test_components_match_union_find(spark):
     nodes = spark.createDataFrame(authors, "authorid long, authorname string").select("authorid").unionByName(
         spark.createDataFrame(links, "pmid string, authorid long").select("authorid"))
     edges = spark.createDataFrame(links, "pmid string, authorid long")
-    got = {r.authorid: (r.component, r.size) for r in connected_components(nodes, edges, materialize).collect()}
-    stars = {r.authorid: (r.component, r.size) for r in star_components(nodes, edges, materialize).collect()}
+    got = {r.authorid: (r.component, r.size) for r in components(nodes, edges, materialize).collect()}
     parent = {}
 
     def find(x):
@@ -73,25 +72,12 @@ def test_components_match_union_find(spark):
         comps.setdefault(find(a), []).append(a)
     want = {a: (min(c), len(c)) for c in comps.values() for a in c}
     assert got == want
-    assert stars == want
-    # a long chain that label propagation cannot settle in 2 rounds switches to star rounds
+    # a long chain
     chain = spark.createDataFrame([(f"p{i}", i) for i in range(12)] + [(f"p{i}", i + 1) for i in range(12)],
                                   "pmid string, authorid long")
     chain_nodes = chain.select("authorid")
-    hybrid = {r.authorid: (r.component, r.size) for r in components(chain_nodes, chain, materialize, 2).collect()}
-    assert hybrid == {i: (0, 13) for i in range(13)}
-
-
-def test_star_components_match_label_propagation_on_stored_links(spark, data_dir):
-    from litcrawl.sources.tables import read_table
-
-    for folder in ("sf0.01", "odd"):
-        root = os.path.join(data_dir, folder)
-        links = read_table(spark, root, "stored_links")
-        nodes = read_table(spark, root, "stored_authors").select("authorid").unionByName(links.select("authorid"))
-        a = sorted(tuple(r) for r in connected_components(nodes, links, materialize).collect())
-        b = sorted(tuple(r) for r in star_components(nodes, links, materialize).collect())
-        assert a == b
+    joined = {r.authorid: (r.component, r.size) for r in components(chain_nodes, chain, materialize).collect()}
+    assert joined == {i: (0, 13) for i in range(13)}
 
 
 def _jaccard(a, b):
