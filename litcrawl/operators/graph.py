@@ -20,12 +20,11 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to its smallest neighbour."""
+    """Connect every larger neighbour of a node to its smallest neighbour; edges may repeat."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    return _canonical(both.join(low, "u").where(F.col("v") > F.col("u"))
-                      .select(F.col("v").alias("a"), F.col("m").alias("b")))
+    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

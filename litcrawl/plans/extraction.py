@@ -96,6 +96,23 @@ def search_url(term_col, page: int = 1, site: str = "https://lit.example/"):
                     F.lit(f"&page={page}"))
 
 
+def encoded_search_urls(spark: SparkSession, root: str, site: str = "https://lit.example/") -> DataFrame:
+    """Each stored term's search URL with the term fully encoded, and what the plain URL gets wrong.
+
+    ``misread`` tells whether the site reads another term from the URL of
+    :func:`build_search_urls`, which encodes spaces only; ``queued`` counts the
+    articles queued under the term.
+    """
+    queued = _t(spark, root, "article_queue").groupBy("term").agg(F.count(F.lit(1)).alias("queued"))
+    # url_encode writes a form value: a plus for a space, an asterisk as it is, and a tilde encoded
+    encoded = F.url_encode("term")
+    for form, path in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(form), F.lit(path))
+    return _t(spark, root, "stored_terms").join(queued, "term", "left").select(
+        "term", F.concat(F.lit(site + "?term="), encoded, F.lit("&page=1")).alias("url"),
+        F.col("term").rlike("[&#+]|%[0-9A-Fa-f]{2}").alias("misread"), F.coalesce("queued", F.lit(0)).alias("queued"))
+
+
 def search_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per search term: result pages, hits, distinct ids, and how many are queued and stored."""
     from litcrawl.operators.pages import current_pages
@@ -174,11 +191,13 @@ def link_publications(spark: SparkSession, root: str) -> DataFrame:
     return A.link_publications(pairs, _t(spark, root, "stored_authors"))
 
 
-def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct author names on parsed pages
-    (relative standard error ``rsd``; 0.01 keeps two standard errors within 2%)."""
+def approx_distinct_authors(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct author names on parsed pages.
+
+    A sketch of ``2 ** lg_k`` entries has a standard error near 0.4% at 16.
+    """
     names = extract_articles(spark, root).select(F.explode("authors").alias("authorname"))
-    return names.agg(F.approx_count_distinct("authorname", rsd).cast("long").alias("authors"))
+    return names.agg(F.hll_sketch_estimate(F.hll_sketch_agg("authorname", lg_k)).alias("authors"))
 
 
 # --- the same result as a DuckDB statement over the tables registered as views (used by the tests) --
@@ -186,3 +205,10 @@ def approx_distinct_authors(spark: SparkSession, root: str, rsd: float = 0.01) -
 TERM_SEARCH_URLS_SQL = """
 SELECT term, 'https://lit.example/?term=' || replace(term, ' ', '%20') || '&page=1' AS url FROM stored_terms
 """
+
+ENCODED_SEARCH_URLS_SQL = """
+SELECT term, 'https://lit.example/?term=' || url_encode(term) || '&page=1' AS url,
+       term != url_decode(replace(regexp_extract(replace(term, ' ', '%20'), '^[^&#]*'), '+', ' ')) AS misread,
+       (SELECT count(*) FROM article_queue q WHERE q.term = t.term) AS queued
+FROM stored_terms t
+"""

@@ -32,6 +32,7 @@ CASES = [
     (R.replay_fetch_strict, R.GLOSSARY_PAGES_REPLAYED_SQL),
     (R.fetch_request_log, R.SEARCH_REQUEST_LOG_SQL),
     (X.build_search_urls, X.TERM_SEARCH_URLS_SQL),
+    (X.encoded_search_urls, X.ENCODED_SEARCH_URLS_SQL),
     (R.pending_backlog, R.PENDING_BACKLOG_SQL),
 ]
 
