@@ -25,28 +25,26 @@ from litcrawl.llm.workers import map_batches
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 1 << 21
-KNOWN_WORDS = 1_000_000
-
-# One row a word; finished words leave the recursion with a null pair.
-MERGE_WORDS_SQL = """
-WITH RECURSIVE merged(word, ids, pair) AS (
-  SELECT word, ids, 0::BIGINT FROM words
+SPLIT = regex.compile(SPLIT_PATTERN).findall
+SLICE_CHARS = 1 << 20
+KNOWN_CHARS = 6_000_000  # of words whose tokens are kept; about 0.1 GB
+
+# Each word is a list of tokens between two -1, with the rank of every pair of neighbours.  A round
+# contracts the first pair of least rank and looks up the two pairs that this makes.
+NO_PAIR = 1 << 30
+MERGE_WORDS_SQL = f"""
+WITH RECURSIVE merged(word, ids, ranks, best) AS (
+  SELECT word, ids, ranks, list_min(ranks) FROM words
   UNION ALL
-  SELECT m.word,
-         CASE WHEN best.pair IS NULL THEN m.ids
-              ELSE m.ids[:(best.pair % 4294967296) - 1] || [(best.pair // 4294967296)::INTEGER]
-                   || m.ids[(best.pair % 4294967296) + 2:] END,
-         best.pair
-  FROM merged m LEFT JOIN (
-    SELECT word, min(rank::BIGINT * 4294967296 + position) AS pair
-    FROM (SELECT word, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second,
-                 generate_subscripts(ids[2:], 1) AS position
-          FROM merged WHERE pair IS NOT NULL) tokens
-    JOIN merges ON merges.first_second = tokens.first::BIGINT * 4294967296 + tokens.second
-    GROUP BY word) best USING (word)
-  WHERE m.pair IS NOT NULL)
-SELECT ids FROM merged WHERE pair IS NULL ORDER BY word
+  SELECT word, ids, ranks, list_min(ranks)
+  FROM (
+    SELECT word, ids[:place - 1] || [best] || ids[place + 2:] AS ids,
+           ranks[:place - 2] || [coalesce(before.rank, {NO_PAIR}), coalesce(after.rank, {NO_PAIR})]
+             || ranks[place + 2:] AS ranks
+    FROM (SELECT *, list_position(ranks, best) AS place FROM merged WHERE best < {NO_PAIR})
+    LEFT JOIN merges before ON before.first_second = ids[place - 1]::BIGINT * 4294967296 + best
+    LEFT JOIN merges after ON after.first_second = best::BIGINT * 4294967296 + ids[place + 2]))
+SELECT ids[2:-2] AS ids FROM merged WHERE best = {NO_PAIR} ORDER BY word
 """
 
 # The connection has one thread, so the aggregate meets the tokens in the order of the subquery.
@@ -60,11 +58,13 @@ GROUP BY text ORDER BY text
 class Codec:
     """Encodes and decodes with one vocabulary; keeps the tokens of words it has met."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
-        self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.byte_pairs = np.array([[self.ranks.get(bytes([a, b]), NO_PAIR) for b in range(256)] for a in range(256)],
+                                   dtype=np.int32)
         self.words: dict[str, bytes] = {}
+        self.chars = 0
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         merges = [(self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
                   for token, rank in self.ranks.items() for i in range(1, len(token))
@@ -80,36 +80,47 @@ class Codec:
         self.db.execute(f"CREATE TABLE {table} AS SELECT * FROM given").fetchall()
         self.db.unregister("given")
 
-    def _learn(self, words: Iterable[str]) -> None:
-        """Find the tokens of new words; a word that is itself a token needs no merging."""
-        split = []
-        for word in words:
-            raw = word.encode()
-            if raw in self.ranks:
-                self.words[word] = self.ranks[raw].to_bytes(4, "little")
-            else:
-                split.append((word, raw))
-        if not split:
-            return
-        ends = np.cumsum([0, *(len(raw) for _, raw in split)], dtype=np.int32)
-        ids = self.byte_ids[np.frombuffer(b"".join(raw for _, raw in split), dtype=np.uint8)]
-        self.db.register("words", pa.table({"word": np.arange(len(split), dtype=np.int32),
-                                            "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}))
+    def _merge(self, words: list[bytes]) -> Iterable[bytes]:
+        """The ids of each word, found by contracting pairs of its tokens."""
+        data = np.frombuffer(b"\0" + b"\0\0".join(words) + b"\0", dtype=np.uint8)
+        bounds = np.cumsum([0, *(len(word) + 2 for word in words)], dtype=np.int32)
+        first, last = bounds[:-1], bounds[1:] - 1
+        ids = self.byte_ids[data]
+        ids[first] = ids[last] = -1
+        ranks = np.append(self.byte_pairs[data[:-1], data[1:]], np.int32(NO_PAIR))
+        ranks[first] = ranks[last - 1] = ranks[last] = NO_PAIR
+        self.db.register("words", pa.table({
+            "word": np.arange(len(words), dtype=np.int32), "ids": pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)),
+            "ranks": pa.ListArray.from_arrays(pa.array(bounds), pa.array(ranks))}))
         found = self.db.sql(MERGE_WORDS_SQL).to_arrow_table()["ids"].combine_chunks()
         self.db.unregister("words")
         raw = found.flatten().to_numpy().astype("<u4").tobytes()
-        ends = np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())]) * 4
-        for (word, _), start, end in zip(split, ends.tolist(), ends[1:].tolist()):
-            self.words[word] = raw[start:end]
+        ends = (np.cumsum(found.value_lengths().to_numpy()) * 4).tolist()
+        return [raw[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words; a word that is itself a token needs no merging."""
+        raw = {word: word.encode() for word in words}
+        merged = []
+        for word, data in raw.items():
+            if data in self.ranks:
+                self.words[word] = self.ranks[data].to_bytes(4, "little")
+            else:
+                merged.append(word)
+        if merged:
+            self.words.update(zip(merged, self._merge([raw[word] for word in merged])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        pieces = [self.split(text or "") for text in texts]
-        words = set().union(*pieces)
-        if len(self.words) + len(words) > KNOWN_WORDS:
+        split = [SPLIT(text or "") for text in texts]
+        words = set().union(*split)
+        new = words - self.words.keys()
+        self.chars += sum(map(len, new))
+        if self.chars > KNOWN_CHARS:
             self.words.clear()
-        self._learn(words - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, of)) for of in pieces]
+            new, self.chars = words, sum(map(len, words))
+        self._learn(new)
+        return [b"".join(map(self.words.__getitem__, of)) for of in split]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that the ids of each text stand for."""
@@ -123,9 +134,9 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def codec(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Codec:
+def codec(rank_file: bytes) -> Codec:
     """The worker's codec; it stays for the tasks that follow."""
-    return Codec(rank_file, pattern)
+    return Codec(rank_file)
 
 
 def rank_file(path: str | None = None) -> bytes:
