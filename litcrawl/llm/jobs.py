@@ -72,7 +72,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a model of the labels outside fold 0, which is held out."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(_fold(5) != 0)
-    model = quality.train(documents.where(_fold(5) != 0).join(labels, "doc_id"))
+    model = quality.train(documents, labels)
     scored = quality.score(documents.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -93,16 +93,22 @@ def dual_coordinate_descent(x: np.ndarray, y: np.ndarray, cost: np.ndarray, epoc
     return weights
 
 
-def train(labelled: DataFrame, max_rows: int = 6000, cost: float = 0.1) -> QualityModel:
-    """Fit a model to ``doc_id, text, quality`` (1 good, 0 bad); a null text is empty, a null label doesn't count.
+def _constant(classes: set) -> QualityModel:
+    """The model of texts that are all of one class, or of none."""
+    return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 0.0, 3.0 if 1 in classes else -3.0 if classes else 0.0)
 
-    ``max_rows`` bounds the sample: about half of it from each class, chosen by a
-    hash of ``doc_id``, has its indicators sent to the driver.
+
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 6000, cost: float = 0.1) -> QualityModel:
+    """Fit a model to the texts of ``documents`` (``doc_id, text``) by ``labels`` (``doc_id, quality``: 1 good, 0 bad).
+
+    A null text is empty, a null label doesn't count.  ``max_rows`` bounds the
+    sample: about half of it from each class, chosen by a hash of ``doc_id``
+    before any text is read, has its indicators sent to the driver.
     """
-    rows = labelled.where("quality in (0, 1)").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+    rows = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     if len(counts) < 2:
-        return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 0.0, 3.0 if 1 in counts else -3.0 if counts else 0.0)
+        return _constant(set(counts))
     share = F.when(F.col("quality") == 1, min(1.0, max_rows / 2 / counts[1])).otherwise(min(1.0, max_rows / 2 / counts[0]))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
@@ -113,17 +119,21 @@ def train(labelled: DataFrame, max_rows: int = 6000, cost: float = 0.1) -> Quali
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(packed, pa.binary()), batch.column(1).slice(start, len(packed))], names=["x", "quality"])
 
-    sample = map_batches(rows.where(draw < share).select("text", "quality"), extract,
+    chosen = F.broadcast(rows.where(draw < share).distinct())  # about max_rows ids
+    sample = map_batches(documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality"), extract,
                          "x binary, quality int").toArrow()
     x = np.unpackbits(np.frombuffer(b"".join(sample["x"].to_pylist()), dtype=np.uint8).reshape(-1, FEATURES // 8), axis=1)
     good = sample["quality"].to_numpy() == 1
+    if len(set(good)) < 2:  # labels without a document
+        return _constant(set(good))
     # The last fifth of the sample calibrates the margins of a model that has not seen it.
     fitted = np.arange(len(x)) % 5 != 4
     if len(set(good[fitted])) < 2:
         fitted[:] = True
     ratios = log_count_ratios(x[fitted], good[fitted])
-    scaled = np.concatenate([x * ratios, np.ones((len(x), 1))], axis=1)
-    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
+    scaled = np.ones((len(x), FEATURES + 1), dtype=np.float32)
+    np.multiply(x, ratios.astype(np.float32), out=scaled[:, :-1])
+    scaled /= np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
     y = np.where(good, 1.0, -1.0)
     weights = dual_coordinate_descent(scaled[fitted], y[fitted], np.full(fitted.sum(), cost))
     held = ~fitted if len(set(good[~fitted])) == 2 else fitted

@@ -157,6 +157,7 @@ def test_models_of_odd_tables(spark):
     assert found[1] == "en" and found[2] == found[3] == found[4] == "und"
     nothing = language.train(documents.limit(0))
     assert {r.lang_pred for r in language.identify(documents, nothing).collect()} == {"und"}
-    for labelled in (documents, documents.limit(0), documents.where("quality = 1")):
-        scores = [r.score for r in quality.score(documents, quality.train(labelled)).collect()]
+    none = documents.limit(0)
+    for texts, labels in ((documents, documents), (none, none), (none, documents), (documents, documents.where("quality = 1"))):
+        scores = [r.score for r in quality.score(documents, quality.train(texts, labels)).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
