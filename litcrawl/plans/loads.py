@@ -127,8 +127,8 @@ def load_health_terms_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_medical_conditions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Landed code pages into the codes table; returns the codes written."""
-    return load_medical_conditions(read_table(spark, root, "code_pages"), _store(spark, root, "conditions"))
+    """Landed code pages into a new codes table; returns the codes written."""
+    return load_medical_conditions(read_table(spark, root, "code_pages"), Store(spark, run_dir(spark, "conditions")))
 
 
 def load_article_ids_job(spark: SparkSession, root: str) -> DataFrame:
