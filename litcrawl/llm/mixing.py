@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The words of each source form one stream in a seeded order, cut into blocks of
-equally many words.  Blocks are dealt over shards, the highest-quotient rule of
-Sainte-Laguë turns the target words into whole numbers of blocks for every
-source and shard, and a seeded choice picks that many of its blocks.  A block
-may be taken twice, never more, and a document gives the words it has in taken
-blocks.
+The highest-quotient rule of Sainte-Laguë turns the target words into a whole
+number of words for every source.  The words of each source form one stream in
+a seeded order, cut into blocks whose length suits the source and dealt over
+shards.  The same rule splits a source's words over its shards, and a seeded
+choice picks blocks until they are reached, cutting the last one, so a small
+source gets its share beside a huge one.  No word is taken more than twice, and
+a document gives the words it has in taken blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from litcrawl.llm.workers import map_batches
 
 ORDER_BUCKETS = 1024
+# Words; shorter blocks would leave texts in shreds.
+SHORTEST_BLOCK = 64
 
 
 def target_words(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
@@ -54,9 +58,9 @@ def sainte_lague(votes: Sequence[float], limits: Sequence[int], seats: int) -> l
     won = [0] * len(votes)
     seats = min(seats, sum(limit for vote, limit in zip(votes, limits) if vote > 0))
     total = sum(votes)
-    if total > 0:  # no party can end far below its share, so start just under it
+    if total > 0:  # rounding every share of somewhat fewer seats deals no seat too many
         for i, vote in enumerate(votes):
-            won[i] = min(limits[i], max(0, int(seats * vote / total) - len(votes)))
+            won[i] = min(limits[i], max(0, int((seats - len(votes) / 2) * vote / total - 0.5)))
     heap = [(-vote / (2 * won[i] + 1), i) for i, vote in enumerate(votes) if vote > 0 and won[i] < limits[i]]
     heapq.heapify(heap)
     for _ in range(seats - sum(won)):
@@ -72,48 +76,58 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def block_copies(sizes: Mapping[str | None, int], targets: Mapping[str | None, float], length: int,
-                 shards: int, max_repeats: int, seed: int) -> dict[str | None, np.ndarray]:
-    """How often the mix takes each block of each source.
+def taken_stretches(size: int, wanted: int, blocks: int, shards: int, max_repeats: int,
+                    seed: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How often the mix takes each stretch of a source's words, ``wanted`` words in all.
 
-    Block ``b`` of a source belongs to shard ``b mod shards``.
+    Returns where the stretches start and their copies.  Block ``b`` belongs to
+    shard ``b mod shards``; the last block that a shard takes is cut to its quota.
     """
-    cells = []
-    for source, size in sizes.items():
-        count = -(-size // length)
-        for shard in range(min(shards, count)):
-            cells.append((source, np.arange(shard, count, shards), targets[source] / count))
-    quotas = sainte_lague([per_block * len(blocks) for _, blocks, per_block in cells],
-                          [max_repeats * len(blocks) for _, blocks, _ in cells],
-                          round(sum(targets.values()) / length))
-    copies = {source: np.zeros(-(-size // length), dtype=np.int64) for source, size in sizes.items()}
-    for cell, ((source, blocks, _), quota) in enumerate(zip(cells, quotas)):
-        every, some = divmod(quota, len(blocks))
-        copies[source][blocks] = every
-        copies[source][np.random.default_rng([seed, cell]).permutation(blocks)[:some]] += 1
-    return copies
-
-
-def _runs(start: int, size: int, copies: np.ndarray, length: int) -> list[dict[str, int]]:
-    """The parts of a document's words that lie in taken blocks, neighbours of equal copies joined."""
+    every, rest = divmod(min(wanted, max_repeats * size), max(size, 1))
+    length = max(SHORTEST_BLOCK, -(-size // blocks))
+    starts = np.arange(0, size, length)
+    lengths = np.minimum(length, size - starts)
+    copies = np.full(len(starts), every)
+    cuts = []
+    of_shard = [np.arange(shard, len(starts), shards) for shard in range(min(shards, len(starts)))]
+    words = [int(lengths[of].sum()) for of in of_shard]
+    for shard, quota in enumerate(sainte_lague(words, words, rest)):
+        order = np.random.default_rng([*seed, shard]).permutation(of_shard[shard])
+        ends = np.cumsum(lengths[order])
+        whole = int(np.searchsorted(ends, quota, side="right"))
+        copies[order[:whole]] += 1
+        part = quota - (int(ends[whole - 1]) if whole else 0)
+        if part:
+            copies[order[whole]] += 1
+            cuts.append(int(starts[order[whole]]) + part)
+    starts = np.concatenate([starts, np.array(cuts, dtype=np.int64)])
+    order = np.argsort(starts)
+    return starts[order], np.concatenate([copies, np.full(len(cuts), every)])[order]
+
+
+def _runs(start: int, size: int, starts: np.ndarray, copies: np.ndarray) -> list[dict[str, int]]:
+    """The parts of a document's words that lie in taken stretches, neighbours of equal copies joined."""
     runs: list[dict[str, int]] = []
-    for block in range(start // length, (start + size - 1) // length + 1) if size else ():
-        first, last = max(start, block * length) - start, min(start + size, (block + 1) * length) - start
-        if runs and runs[-1]["last"] == first and runs[-1]["copies"] == copies[block]:
+    if not size:
+        return runs
+    here = slice(int(np.searchsorted(starts, start, side="right")) - 1, int(np.searchsorted(starts, start + size)))
+    edges = [0, *(starts[here][1:] - start).tolist(), size]
+    for first, last, times in zip(edges, edges[1:], copies[here].tolist()):
+        if runs and runs[-1]["last"] == first and runs[-1]["copies"] == times:
             runs[-1]["last"] = last
-        elif copies[block]:
-            runs.append({"first": first, "last": last, "copies": int(copies[block])})
+        elif times:
+            runs.append({"first": first, "last": last, "copies": times})
     return runs
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), share: float = 1.5,
-                max_repeats: int = 2, shards: int = 16, blocks: int = 1 << 16, seed: int = 0) -> DataFrame:
+                max_repeats: int = 2, shards: int = 16, blocks: int = 1 << 12, seed: int = 0) -> DataFrame:
     """Decide which words of each document the mix takes, and how often.
 
     ``documents`` has ``doc_id``, ``text`` and ``source``.  Sources in code-point
     order, null last, weigh ``weights`` in turn, repeating.  ``blocks`` bounds the
-    number of blocks, so their length grows with the input and what the driver
-    plans does not; the driver also holds one number per source.
+    number of blocks of a source, so their length grows with the source.  The
+    driver holds a few numbers per source; tasks choose the blocks.
 
     Returns ``doc_id, source, size, source_size, target, taken, runs``.  Each of
     ``runs`` is a stretch of the document's words: ``first`` (from 0), ``last``
@@ -127,8 +141,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0)
     sizes = {r.source: r.words for r in per_bucket.groupBy("source").agg(F.sum("words").alias("words")).collect()}
     sizes = dict(sorted(sizes.items(), key=lambda item: (item[0] is None, item[0] or "")))
     targets = target_words(sizes, {s: float(weights[i % len(weights)]) for i, s in enumerate(sizes)}, share, max_repeats)
-    length = max(1, -(-sum(sizes.values()) // blocks))
-    copies = block_copies(sizes, targets, length, shards, max_repeats, seed)
+    wanted = dict(zip(sizes, sainte_lague([targets[s] for s in sizes], [max_repeats * size for size in sizes.values()],
+                                          round(sum(targets.values())))))
+    number = {source: i for i, source in enumerate(sizes)}
 
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(F.col("source").alias("of"), F.col("bucket").alias("at"),
@@ -140,9 +155,13 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0)
               .select("doc_id", "source", "size", (F.col("offset") + F.col("start")).alias("start")))
 
     def take(batches):
+        @lru_cache(maxsize=256)
+        def stretches(source):
+            return taken_stretches(sizes[source], wanted[source], blocks, shards, max_repeats, [seed, number[source]])
+
         for batch in batches:
             rows = batch.to_pydict()
-            runs = [_runs(start, size, copies[source], length)
+            runs = [_runs(start, size, *stretches(source))
                     for source, size, start in zip(rows["source"], rows["size"], rows["start"])]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("source"), batch.column("size"),

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,21 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_tiny_sources_meet_their_targets_beside_a_huge_one(spark):
+    sizes = {"huge": 60000, "small": 700, "tiny": 20}
+    rows = [(i, " ".join(["w"] * (size // 20)), source) for source, size in sizes.items() for i in range(20)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), blocks=16).toPandas()
+    for _, of in mix.groupby("source"):
+        assert abs(of.taken.sum() - of.target.iloc[0]) <= 1
+
+
+def test_sources_of_any_size_give_the_words_wanted():
+    for size, wanted in ((5 * 10**9, 7 * 10**9 + 1), (5 * 10**9, 3), (5000, 9999), (65, 64), (1, 2), (0, 0)):
+        starts, copies = mixing.taken_stretches(size, wanted, 4096, 16, 2, [0, 0])
+        assert (np.diff([*starts, size]) * copies).sum() == wanted and (copies <= 2).all()
+    assert mixing.sainte_lague([1.5] * 5000, [2] * 5000, 7500).count(1) == 2500
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
