@@ -3,7 +3,8 @@
 Rolling hashes over the words of many texts at a time find the n-grams that
 occur twice or more in one text.  A text passes if, for every length, the share
 of its characters inside repeated n-grams stays within a limit, and likewise
-for repeated lines.
+for repeated lines.  Any long text repeats many short phrases, so of those only
+the one that fills most of it counts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from litcrawl.llm.workers import map_batches
 # One passage that comes twice in a short text stays below.
 NGRAM_LIMITS = {5: 0.25, 7: 0.22, 10: 0.20}
 LINE_LIMIT = 0.20
+# The same for the one phrase of 2 to 4 words that fills most of a text and comes at least OFTEN times.
+# Texts labelled as good stay below 0.05, junk that repeats phrases starts at 0.16.
+PHRASE_LIMITS = {2: 0.15, 3: 0.15, 4: 0.15}
+OFTEN = 3
 MIN_WORDS = 10
 REPEAT_WORDS_PERCENT = 20
 
@@ -30,7 +35,8 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 
 _ADDED = StructType([
     *(StructField(name, LongType()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-    StructField("ngram_shares", ArrayType(DoubleType())), StructField("line_share", DoubleType()),
+    StructField("ngram_shares", ArrayType(DoubleType())), StructField("phrase_shares", ArrayType(DoubleType())),
+    StructField("line_share", DoubleType()),
     StructField("base_failed", BooleanType()), StructField("kept", BooleanType())])
 
 
@@ -49,6 +55,25 @@ def _repeated(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
+def _heaviest(keys: np.ndarray, rows: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Which keys are the one of their row that has the most characters in all, if it comes ``OFTEN`` times."""
+    if not len(keys):
+        return np.zeros(0, dtype=bool)
+    order = np.argsort(keys ^ (rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    key, row = keys[order], rows[order]
+    first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])]))
+    times = np.diff(np.append(first, len(keys)))
+    often = np.flatnonzero(times >= OFTEN)
+    at = first[often]
+    rank = np.lexsort((key[at], times[often] * chars[order[at]], row[at]))
+    of = row[at][rank]
+    best = np.zeros(len(first), dtype=bool)
+    best[often[rank[np.append(of[1:] != of[:-1], True)]] if len(rank) else often] = True
+    out = np.zeros(len(keys), dtype=bool)
+    out[order] = np.repeat(best, times)
+    return out
+
+
 def _covered(repeated: np.ndarray, n: int, words: int) -> np.ndarray:
     """The words inside a repeated n-gram."""
     edges = np.zeros(words + 1, dtype=np.int64)
@@ -70,17 +95,19 @@ def measure(data: np.ndarray, bounds: np.ndarray, lengths=tuple(NGRAM_LIMITS)) -
     hashes = span_hashes(data, start, end)
     out = {"n_words": np.diff(first_word), "word_chars": word_chars, "n_symbols": _sums(_SYMBOL[data], bounds)}
 
-    shares = []
-    for n in lengths:
+    shares = {}
+    for n, phrase in [*((n, True) for n in PHRASE_LIMITS), *((n, False) for n in lengths)]:
         grams = ngram_hashes(hashes, n)
         whole = np.flatnonzero(row[:len(grams)] == row[n - 1:]) if len(grams) else np.zeros(0, dtype=np.int64)
         repeated = np.zeros(len(grams), dtype=bool)
-        repeated[whole] = _repeated(grams[whole], row[whole])
+        repeated[whole] = (_heaviest(grams[whole], row[whole], char_sums[whole + n] - char_sums[whole]) if phrase
+                           else _repeated(grams[whole], row[whole]))
         covered = _covered(repeated, n, len(row))
-        shares.append(np.diff(np.concatenate([[0], np.cumsum(covered * chars)])[first_word]) / np.maximum(word_chars, 1))
-        if n == 5:
+        shares[n, phrase] = np.diff(np.concatenate([[0], np.cumsum(covered * chars)])[first_word]) / np.maximum(word_chars, 1)
+        if n == 5 and not phrase:
             out["n_repeat_words"] = _sums(covered, first_word)
-    out["ngram_shares"] = np.stack(shares, axis=1)
+    out["phrase_shares"] = np.stack([shares[n, True] for n in PHRASE_LIMITS], axis=1)
+    out["ngram_shares"] = np.stack([shares[n, False] for n in lengths], axis=1)
 
     # Lines: from the text's start or a line feed to the next line feed or the text's end.
     feeds = np.flatnonzero(data == 10)
@@ -109,7 +136,8 @@ def judge_repetition(documents: DataFrame, ngram_limits: Mapping[int, float] = N
     """``documents`` without ``text``, with its counts and the verdict ``kept``.
 
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` (words in
-    repeated 5-word windows), ``ngram_shares`` (by length), ``line_share``,
+    repeated 5-word windows), ``ngram_shares`` (by length), ``phrase_shares`` (of the
+    heaviest phrase of 2, 3 and 4 words), ``line_share``,
     ``base_failed`` (under 10 words, or over 20% repeated words) and ``kept``.
     Null and empty texts have no words and fail; repeated rows get equal results.
     Existing columns of these names are replaced.
@@ -126,8 +154,10 @@ def judge_repetition(documents: DataFrame, ngram_limits: Mapping[int, float] = N
             found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
             failed = ((found["n_words"] < MIN_WORDS)
                       | (100 * found["n_repeat_words"] > REPEAT_WORDS_PERCENT * found["n_words"]))
-            kept = ~failed & (found["ngram_shares"] <= limits).all(axis=1) & (found["line_share"] <= line_limit)
-            found |= {"base_failed": failed, "kept": kept, "ngram_shares": list(found["ngram_shares"])}
+            kept = (~failed & (found["ngram_shares"] <= limits).all(axis=1) & (found["line_share"] <= line_limit)
+                    & (found["phrase_shares"] <= list(PHRASE_LIMITS.values())).all(axis=1))
+            found |= {"base_failed": failed, "kept": kept, "ngram_shares": list(found["ngram_shares"]),
+                      "phrase_shares": list(found["phrase_shares"])}
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(found[c]) for c in _ADDED.names)],
                                              names=[*rest, *_ADDED.names])
 
