@@ -10,15 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litcrawl.llm import bpe, language, mixing, pii, shingle_join
 from litcrawl.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognized, such as those without a letter."""
+    """Drop documents without a letter and those that fit none of the languages of the labelled ones.
+
+    Without any label there is nothing to compare with, so all texts with a letter stay.
+    """
     model = language.train(docs.select("doc_id", "text", "lang"))
-    return language.identify(docs, model).where(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, model, worst_fit=language.WORST_FIT).where(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

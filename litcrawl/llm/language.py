@@ -23,6 +23,9 @@ from litcrawl.llm.workers import map_batches
 FEATURES = 4096
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
+# Mean loss of a bit above which even the best codeword fits too badly; guessing every bit costs 0.69.
+# No held-out text in a language of the model came above 0.48.
+WORST_FIT = 0.5
 
 
 @dataclass(frozen=True)
@@ -110,19 +113,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, class_size: np.ndarray, rounds: int,
     return weights
 
 
+def losses(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
+    """How badly the codeword of every language (columns) fits the margins of the bits."""
+    return np.einsum("b,tcb->tc", model.reliability,
+                     np.logaddexp(0, -np.clip(margins, -30, 30)[:, None, :] * model.codes[None, :, :]))
+
+
 def decode(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
     """The probability of every language (columns) for the margins of the bits."""
-    fit = -np.einsum("b,tcb->tc", model.reliability,
-                     np.logaddexp(0, -np.clip(margins, -30, 30)[:, None, :] * model.codes[None, :, :]))
+    fit = -losses(model, margins)
     fit = np.exp(fit - fit.max(axis=1, keepdims=True))
     return fit / fit.sum(axis=1, keepdims=True)
 
 
-def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel, text: str = "text",
+             worst_fit: float = float("inf")) -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
     A null text, one without a letter, and any text under a model of no language
-    get ``und`` with score 0 and are not ambiguous.  Repeated rows get equal
+    get ``und`` with score 0 and are not ambiguous, and so does a text whose best
+    codeword has a mean loss above ``worst_fit``.  Repeated rows get equal
     results; existing columns of these names are replaced.
     """
     added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
@@ -137,7 +147,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
             for start, data, bounds in text_slices(batch.column(at)):
                 known = np.array([has_letter(data[a:b]) for a, b in zip(bounds, bounds[1:])])
                 if known.any() and model.languages:
-                    chance = decode(model, features(data, bounds) @ model.weights[:-1] + model.weights[-1])
+                    margins = features(data, bounds) @ model.weights[:-1] + model.weights[-1]
+                    known &= losses(model, margins).min(axis=1) <= worst_fit * max(model.reliability.sum(), 1e-12)
+                    chance = decode(model, margins)
                     here = slice(start, start + len(known))
                     best[here] = np.where(known, chance.argmax(axis=1), len(names) - 1)
                     score[here] = np.where(known, chance.max(axis=1), 0.0)

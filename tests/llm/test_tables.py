@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from litcrawl.llm import jobs, language, mixing, quality, shards, shingle_join, url_lists, version_sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -165,6 +166,20 @@ def test_held_out_accuracy(spark, data_dir):
     assert (scored["predicted"] == scored["quality"]).mean() > 0.9
 
 
+def test_texts_in_no_known_language_are_dropped(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.col("doc_id") % 3 == 0
+    # Made-up texts: typing at random, and a language that no document has.
+    strange = spark.createDataFrame([(-1, "asdf qwer zxcv"), (-2, "Litwo ojczyzno moja ty jestes jak zdrowie"), (-3, "12 !")],
+                                    "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    mixed = documents.withColumn("lang", F.when(~held_out, F.col("lang"))).unionByName(strange)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, mixed, folder).select("doc_id").collect()}
+    clean = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").where(held_out)
+    assert {r.doc_id for r in clean.collect()} <= kept and not kept & {-1, -2, -3}
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, strange, folder).collect()} == {-1, -2}
+
+
 def test_models_of_odd_tables(spark):
     rows = [(1, "the cat", "en", 1), (2, None, None, None), (3, "123 !", "en", 0), (4, "", "de", 1), (4, "", "de", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
