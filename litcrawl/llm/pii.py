@@ -28,7 +28,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
+# Characters of an account number by country; numbers of other countries may have any length.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_IBAN = {length: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+                            + (rf" ?[A-Z0-9]{{{length % 4}}}\b" if length % 4 else r"\b")) for length in range(34, 14, -1)}
 _NATIONAL_ID = re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?0?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
@@ -73,6 +81,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # What follows a number may look like more of it, so its country says where it ends.
+    free = 0
+    for start in _IBAN_START.finditer(text):
+        if start.start() < free:
+            continue
+        known = _IBAN_LENGTHS.get(start[1])
+        for length in (known,) if known else _IBAN:
+            m = _IBAN[length].match(text, start.start())
+            if m and iban_valid(m[0]):
+                free = m.end()
+                yield m.span()
+                break
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -92,9 +115,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end()
     for m in _LOCAL_PHONE.finditer(text):
