@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litcrawl.llm import bpe, language, mixing, pii, quality, repetition, shards, shingle_join, version_sketch
+from litcrawl.llm import bpe, language, mixing, pii, quality, repetition, sentence_pieces, shards, \
+    shingle_join, version_sketch
 from litcrawl.session import work_dir
 
 
@@ -85,6 +86,17 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the SentencePiece vocabulary of ``TOKENIZER_DIR``, and decode the ids again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return sentence_pieces.encode(documents, model, decoded="decoded").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by links between nearly equal sets of five-word shingles."""
     return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
