@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -217,7 +218,7 @@ def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "i
 
     def apply(batches):
         for whole in batches:
-            for batch in _slices(whole, whole.column(text).cast(pa.large_string()).fill_null("").binary_length().to_pylist()):
+            for batch in _slices(whole, pc.binary_length(whole.column(text)).fill_null(0).to_pylist()):
                 encoded = codec(model).encode(batch.column(text).to_pylist())
                 columns = [*batch.columns, _id_lists(encoded)] + ([pa.array(codec(model).decode(encoded), pa.string())] if decoded else [])
                 yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *(f.name for f in added)])
