@@ -9,7 +9,7 @@ is, and takes the language that fits best.  Two close fits mark an ambiguous tex
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +23,21 @@ from litcrawl.llm.workers import map_batches
 FEATURES = 4096
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
-# Mean loss of a bit above which even the best codeword fits too badly; guessing every bit costs 0.69.
-# No held-out text in a language of the model came above 0.48.
-WORST_FIT = 0.5
+CHECKED = 5  # one in so many texts of the sample is held out to find how badly texts of known languages fit
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codes`` has a row of -1 and 1 per language; ``weights`` a column per bit, the last row its bias."""
+    """``codes`` has a row of -1 and 1 per language; ``weights`` a column per bit, the last row its bias.
+
+    ``worst_fit`` is the mean loss of a bit up to which texts count as in a known language.
+    """
 
     languages: tuple[str, ...]
     codes: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    worst_fit: float = float("inf")
 
 
 def codewords(languages: int, most_bits: int = 63, seed: int = 0) -> np.ndarray:
@@ -66,9 +68,13 @@ def features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
 
-def train(labelled: DataFrame, per_language: int = 1000, rounds: int = 300, penalty: float = 1e-5) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 1000, rounds: int = 300, penalty: float = 1e-5,
+          find_worst_fit: bool = False) -> LanguageModel:
     """Fit a model to ``doc_id, text, lang``; rows without a text or language don't count.
 
+    With ``find_worst_fit``, a part of the sample is held out. The model's limit is then
+    halfway from the worst fit among these texts to that of guessing every bit.
+
     ``per_language`` bounds the sample: about so many texts of each language,
     chosen by a hash of ``doc_id``, have their features sent to the driver.
     """
@@ -92,10 +98,18 @@ def train(labelled: DataFrame, per_language: int = 1000, rounds: int = 300, pena
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
     label = np.array([languages.index(v) for v in sample["lang"].to_pylist()], dtype=np.int64)
     codes = codewords(len(languages))
+    held_x = held_label = None
+    if find_worst_fit and len(label) >= 2 * CHECKED:
+        held = np.arange(len(label)) % CHECKED == 0
+        held_x, held_label, x, label = x[held], label[held], x[~held], label[~held]
     weights = _logistic(x, codes[label], np.bincount(label, minlength=len(languages))[label], rounds, penalty)
     margins = x @ weights[:-1] + weights[-1]
     right = (np.sign(margins) == codes[label]).mean(axis=0) if len(label) else np.zeros(codes.shape[1])
-    return LanguageModel(languages, codes, weights, np.clip(2 * right - 1, 0.01, 1.0))
+    model = LanguageModel(languages, codes, weights, np.clip(2 * right - 1, 0.01, 1.0))
+    if held_x is None:
+        return model
+    fits = losses(model, held_x @ weights[:-1] + weights[-1]).min(axis=1) / model.reliability.sum()
+    return replace(model, worst_fit=(float(fits.max()) + np.log(2)) / 2)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, class_size: np.ndarray, rounds: int, penalty: float) -> np.ndarray:

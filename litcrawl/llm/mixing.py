@@ -183,12 +183,14 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     A document that is taken whole keeps its text as it is; of others the taken
     runs of words stay, with the blanks that follow them.  Words taken twice come
-    again in a further row.  ``n_chars``, if there, is counted anew.  Rows that
-    share a ``doc_id`` are cut alike.
+    again in a further row.  ``n_chars``, if there, is counted anew.  Rows count
+    each, whatever their ``doc_id``.  ``documents`` is read twice, with its rows in the
+    same place: pass a stored table.
     """
-    chosen = (mix_sources(documents, **options).where("taken > 0")
-              .groupBy("doc_id").agg(F.min("runs").alias("__runs")))
-    joined = documents.join(chosen, "doc_id").select(*documents.columns, "__runs")
+    numbered = documents.withColumn("__row", F.monotonically_increasing_id())
+    chosen = mix_sources(numbered.select(F.col("__row").alias("doc_id"), "text", "source"), **options).where("taken > 0")
+    joined = numbered.join(chosen.select(F.col("doc_id").alias("__row"), F.col("runs").alias("__runs")), "__row").select(
+        *documents.columns, "__runs")
     rounds = joined.withColumn("__round", F.explode(F.sequence(F.lit(1), F.array_max("__runs.copies").cast("int"))))
 
     def cut(batches):

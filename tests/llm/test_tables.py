@@ -192,3 +192,40 @@ def test_models_of_odd_tables(spark):
     for texts, labels in ((documents, documents), (none, none), (none, documents), (documents, documents.where("quality = 1"))):
         scores = [r.score for r in quality.score(documents, quality.train(texts, labels)).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
+
+
+def test_many_languages_have_a_limit_of_their_own(spark):
+    rng = random.Random(8)
+    # Made-up languages: words of letters that each draws with its own odds.
+    odds = [[rng.random() ** 3 for _ in range(26)] for _ in range(9)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def write(weights):
+        return " ".join("".join(rng.choices(letters, weights, k=rng.randint(3, 9))) for _ in range(30))
+
+    known = [(i, write(odds[i % 8]), f"l{i % 8}") for i in range(640)]
+    model = language.train(spark.createDataFrame(known, "doc_id long, text string, lang string"), find_worst_fit=True)
+    fresh = [(i, write(odds[i % 8]), f"l{i % 8}") for i in range(160)]
+    found = language.identify(spark.createDataFrame(fresh, "doc_id long, text string, lang string"), model, worst_fit=model.worst_fit)
+    assert found.where("lang = lang_pred").count() > 150 and found.where("lang_pred = 'und'").count() <= 2
+
+
+def test_stages_count_rows_not_ids(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (1, text), (None, text), (None, "another text that is alone"), (2, None), (2, None), (3, text + " end")]
+    documents = spark.createDataFrame([(*r, f"s{i % 2}", len(r[1] or "")) for i, r in enumerate(rows)],
+                                      "doc_id long, text string, source string, n_chars int")
+    kept = shingle_join.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert sorted(r.text or "" for r in kept.collect())[:3] == ["", "", "another text that is alone"] and kept.count() == 4
+    wanted = mixing.mix_sources(documents.withColumn("doc_id", F.monotonically_increasing_id())).agg(F.sum("taken")).first()[0]
+    assert sum(len(r.text.split()) for r in mixing.mixed_documents(documents).collect()) == wanted
+
+
+def test_all_stages_of_the_pipeline(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tokens = corpus_pipeline.run(spark, folder)
+    ids = {r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
+    assert tokens.columns == ["doc_id", "lang", "source", "n_tokens", "ids"]
+    assert 0 < len({r.doc_id for r in tokens.select("doc_id").collect()} & ids) < len(ids)
+    assert tokens.where("n_tokens < 1 OR octet_length(ids) != 4 * n_tokens").count() == 0
