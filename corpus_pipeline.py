@@ -21,10 +21,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Without any label there is nothing to compare with, so all texts with a letter stay.
     """
-    model = language.train(docs.select("doc_id", "text", "lang"))
+    model = language.train(docs.select("doc_id", "text", "lang"), find_worst_fit=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(docs, model, worst_fit=language.WORST_FIT).where(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
+    return language.identify(docs, model, worst_fit=model.worst_fit).where(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
