@@ -30,12 +30,10 @@ def extract_articles(queue: DataFrame, pages: DataFrame) -> DataFrame:
     The page is the latest fetch of the queue URL.  A missing page or a status
     other than 200 gives NULL ``title``, ``joi`` and ``text`` and no authors; a
     status 200 without a body parses as an empty page.
-    Pages of other URLs are dropped before the latest fetch per URL is found.
     """
-    asked = pages.join(queue.select("url").distinct(), "url", "left_semi")
-    latest = latest_fetch(asked.select("url", "fetch_id", "fetched_at", "status", "html"))
-    good = latest.where(F.col("status") == 200).select("url", F.coalesce(F.col("html"), F.lit("")).alias("html"))
-    parsed = parse_articles(good, keep=("url",))
+    outcomes = latest_fetch(pages.select("url", "fetched_at", "fetch_id", "status"))
+    good = outcomes.where("status = 200").join(queue.select("url").distinct(), "url", "left_semi")
+    parsed = parse_articles(pages, chosen=good.select("fetch_id"))
     return (queue.select("pmid", F.col("url").alias("website_url"))
             .join(parsed, F.col("website_url") == parsed.url, "left")
             .select("pmid", "website_url", "title",

@@ -3,7 +3,8 @@
 HTML parsing is the one step that needs Python.  Each operator projects the
 few columns it needs, then runs a per-page rule from
 :mod:`litcrawl.functions.extractors` over Arrow batches with ``mapInArrow``,
-emitting one output row per element (position included) without a shuffle.
+emitting one output row per element (position included).  Pages are parsed where
+they are read; only what is found in them is shuffled.
 Everything after that (splitting, filtering, URL building) is built-in
 expressions.
 """
@@ -21,8 +22,8 @@ from pyspark.sql.types import (
 
 from litcrawl.functions import extractors as X
 from litcrawl.functions.text import strip_ws
-from litcrawl.operators.pages import current_pages
-from litcrawl.session import ship_package, spread
+from litcrawl.operators.pages import MOST_TOLD, latest_ids
+from litcrawl.session import has_few_splits, materialize, ship_package, spread
 
 _ARROW = {
     StringType(): pa.string(), IntegerType(): pa.int32(), LongType(): pa.int64(),
@@ -57,14 +58,24 @@ def _explode_batches(batches, rule, inputs, keep, fields, arrow_schema, position
                                           for n, c in zip(arrow_schema.names, out)], schema=arrow_schema)
 
 
-def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], positions: bool = True) -> DataFrame:
+def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], positions: bool = True,
+                  chosen: DataFrame | None = None) -> DataFrame:
     """Apply ``rule(*inputs)`` to every row and emit one row per returned tuple.
 
     Output columns: ``keep`` columns, then ``pos`` (0-based index of the tuple
-    within its row) when ``positions``, then ``fields``.  Rows are spread by
-    ``fetch_id`` (else ``url``, unique per current page) so parsing runs in
-    parallel without hashing the HTML.
+    within its row) when ``positions``, then ``fields``.  With ``chosen``, only
+    fetches with a ``fetch_id`` of it count, each once.  Their ids are told to the
+    tasks, or, where there are too many, joined to what was found in all pages.
+
+    Small files that would leave cores idle are dealt out before parsing.
     """
+    if chosen is not None:
+        chosen = materialize(chosen)
+        few = chosen.count() <= MOST_TOLD
+        asked = pages.join(F.broadcast(chosen), "fetch_id", "left_semi") if few else pages
+        found = explode_pages(asked, rule, inputs, list(dict.fromkeys(["fetch_id", *keep])), fields, positions)
+        found = found if few else found.join(chosen, "fetch_id", "left_semi")
+        return found.distinct().select(*keep, *(["pos"] if positions else []), *[name for name, _ in fields])
     ship_package(pages.sparkSession)
     in_schema = {f.name: f.dataType for f in pages.schema.fields}
     out = StructType([StructField(c, in_schema[c]) for c in keep]
@@ -73,7 +84,8 @@ def explode_pages(pages: DataFrame, rule, inputs, keep, fields: list[tuple], pos
     arrow_schema = _arrow_schema(out)
     cols = list(dict.fromkeys(list(inputs) + list(keep)))
     key = next((c for c in ("fetch_id", "url") if c in pages.columns), cols[0])
-    pages = spread(pages, key)
+    if has_few_splits(pages):
+        pages = spread(pages, key)
     fn = partial(_explode_batches, rule=rule, inputs=list(inputs), keep=list(keep),
                  fields=fields, arrow_schema=arrow_schema, positions=positions)
     return pages.select(*cols).mapInArrow(fn, out)
@@ -87,15 +99,15 @@ def select_elements(pages: DataFrame, tag: str | None = "a", css_class: str | No
     restricts the search to the first ``(tag, class)`` container.
     """
     rule = partial(X.select, tag=tag, css_class=css_class, within=within, first=first)
-    return explode_pages(current_pages(pages), rule, ["html"], ["url"],
-                         [("text", StringType()), ("href", StringType())])
+    return explode_pages(pages, rule, ["html"], ["url"], [("text", StringType()), ("href", StringType())],
+                         chosen=latest_ids(pages))
 
 
 def glossary_paragraphs(pages: DataFrame, container: tuple = X.GLOSSARY_CONTAINER) -> DataFrame:
     """``(url, page_pos, pos, text)`` for each ``p`` of the first glossary container
     of each current glossary page."""
     rule = partial(X.container_paragraphs, container=container)
-    return explode_pages(current_pages(pages), rule, ["html"], ["url", "page_pos"], [("text", StringType())])
+    return explode_pages(pages, rule, ["html"], ["url", "page_pos"], [("text", StringType())], chosen=latest_ids(pages))
 
 
 def split_definitions(paragraphs: DataFrame, header: str = "Browse dictionary by letter") -> DataFrame:
@@ -119,23 +131,19 @@ def extract_glossary(pages: DataFrame) -> DataFrame:
     return split_definitions(glossary_paragraphs(pages))
 
 
-def code_entries(pages: DataFrame) -> DataFrame:
+def extract_code_entries(pages: DataFrame) -> DataFrame:
     """``(page_url, pos, code, href, url, description)`` from the current code pages."""
     rows = explode_pages(pages, X.code_entries, ["html", "url"], ["url"],
                          [("code", StringType()), ("href", StringType()), ("entry_url", StringType()),
-                          ("description", StringType())])
+                          ("description", StringType())], chosen=latest_ids(pages))
     return rows.select(F.col("url").alias("page_url"), "pos", "code", "href",
                        F.col("entry_url").alias("url"), "description")
 
 
-def extract_code_entries(pages: DataFrame) -> DataFrame:
-    return code_entries(current_pages(pages))
-
-
 def resolve_links(pages: DataFrame) -> DataFrame:
     """``(page_url, pos, href, url)`` for each link with an ``href`` on the current pages."""
-    rows = explode_pages(current_pages(pages), X.page_links, ["html", "url"], ["url"],
-                         [("href", StringType()), ("link_url", StringType())])
+    rows = explode_pages(pages, X.page_links, ["html", "url"], ["url"],
+                         [("href", StringType()), ("link_url", StringType())], chosen=latest_ids(pages))
     return rows.select(F.col("url").alias("page_url"), "pos", "href", F.col("link_url").alias("url"))
 
 
@@ -149,19 +157,20 @@ def article_url(pmid_col, site: str = "https://lit.example/") -> F.Column:
     return F.concat(F.lit(site), pmid_col, F.lit("/"))
 
 
-def search_hits(pages: DataFrame, keep=("url",), site: str = "https://lit.example/") -> DataFrame:
-    """One row per hit element of each given search page: ``keep..., pos, pmid, url, term``.
+def search_hits(pages: DataFrame, keep=("url",), site: str = "https://lit.example/",
+                chosen: DataFrame | None = None) -> DataFrame:
+    """One row per hit element of each given (or chosen) search page: ``keep..., pos, pmid, url, term``.
 
     ``pmid`` is the element's whole text, unstripped.
     """
-    rows = explode_pages(pages, X.search_hits, ["html"], list(keep), [("pmid", StringType())])
+    rows = explode_pages(pages, X.search_hits, ["html"], list(keep), [("pmid", StringType())], chosen=chosen)
     return rows.select(*[F.col(c).alias("search_url") if c == "url" else F.col(c) for c in keep], "pos", "pmid",
                        article_url(F.col("pmid"), site).alias("url"), search_term(F.col("url")).alias("term"))
 
 
 def extract_search_hits(pages: DataFrame) -> DataFrame:
     """``(search_url, pos, pmid, url, term)`` from every current search page."""
-    return search_hits(current_pages(pages))
+    return search_hits(pages, chosen=latest_ids(pages))
 
 
 _ARTICLE_FIELDS = [("title", StringType()), ("authors", ArrayType(StringType())),
@@ -172,9 +181,9 @@ def _article_row(html):
     return [X.article_fields(html)]
 
 
-def parse_articles(pages: DataFrame, keep=("url",)) -> DataFrame:
-    """``keep..., title, authors, joi, text`` for each page row (html must be set)."""
-    return explode_pages(pages, _article_row, ["html"], list(keep), _ARTICLE_FIELDS, positions=False)
+def parse_articles(pages: DataFrame, keep=("url",), chosen: DataFrame | None = None) -> DataFrame:
+    """``keep..., title, authors, joi, text`` for each given (or chosen) page; without HTML a page is empty."""
+    return explode_pages(pages, _article_row, ["html"], list(keep), _ARTICLE_FIELDS, positions=False, chosen=chosen)
 
 
 def join_paragraphs(paragraphs: DataFrame, keys=("url",)) -> DataFrame:
@@ -191,4 +200,4 @@ def join_paragraphs(paragraphs: DataFrame, keys=("url",)) -> DataFrame:
 def abstract_paragraphs(pages: DataFrame) -> DataFrame:
     """``(url, pmid, pos, text)``: stripped abstract paragraphs of each current article page."""
     rule = partial(X.container_paragraphs, container=X.ARTICLE_ABSTRACT, strip=True)
-    return explode_pages(current_pages(pages), rule, ["html"], ["url", "pmid"], [("text", StringType())])
+    return explode_pages(pages, rule, ["html"], ["url", "pmid"], [("text", StringType())], chosen=latest_ids(pages))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from litcrawl.operators import articles as A
 from litcrawl.operators import extract as E
-from litcrawl.operators.pages import ok
+from litcrawl.operators.pages import latest_fetch, ok
 from litcrawl.operators.relational import first_per_key
 from litcrawl.sources.tables import read_table
 
@@ -115,11 +115,10 @@ def encoded_search_urls(spark: SparkSession, root: str, site: str = "https://lit
 
 def search_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per search term: result pages, hits, distinct ids, and how many are queued and stored."""
-    from litcrawl.operators.pages import current_pages
-
-    pages = current_pages(_t(spark, root, "search_pages").select("url", "fetch_id", "fetched_at", "status", "html"))
-    per_page = pages.select(E.search_term(F.col("url")).alias("term"), "url")
-    hits = E.search_hits(pages).groupBy("term", "pmid").agg(F.count(F.lit(1)).alias("n"))
+    pages = _t(spark, root, "search_pages")
+    latest = latest_fetch(pages.select("url", "fetched_at", "fetch_id", ok().alias("usable"))).where("usable")
+    per_page = latest.select(E.search_term(F.col("url")).alias("term"), "url")
+    hits = E.extract_search_hits(pages).groupBy("term", "pmid").agg(F.count(F.lit(1)).alias("n"))
     queued = _t(spark, root, "article_queue").select("pmid").distinct().withColumn("q", F.lit(1))
     stored = _t(spark, root, "stored_articles").select("pmid").distinct().withColumn("s", F.lit(1))
     ids = (hits.join(queued, "pmid", "left").join(stored, "pmid", "left")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from litcrawl.operators import articles as A
 from litcrawl.operators.crawl import code_hierarchy, deep_crawl
 from litcrawl.operators.extract import extract_glossary, search_hits
-from litcrawl.operators.pages import current_pages, latest_fetch
+from litcrawl.operators.pages import latest_fetch, ok
+from litcrawl.operators.relational import first_per_key
 from litcrawl.plans.extraction import search_url
 from litcrawl.session import materialize, run_dir
 from litcrawl.sources.store import Store
@@ -67,9 +68,11 @@ def search_results(glossary_pages: DataFrame, search_pages: DataFrame, n: int |
         terms = terms.orderBy("page_pos", "url", "pos").limit(n)
     wanted = terms.select("page_pos", F.col("url").alias("glossary_url"), F.col("pos").alias("term_pos"),
                           search_url(F.col("term"), page).alias("search_url"))
-    pages = current_pages(search_pages.select("url", "fetch_id", "fetched_at", "status", "html"))
-    pages = pages.join(wanted.select(F.col("search_url").alias("url")).distinct(), "url", "left_semi")
-    hits = search_hits(pages)
+    # A term that several glossary pages define is searched once, for its first row.
+    wanted = first_per_key(wanted, ["search_url"], ["page_pos", "glossary_url", "term_pos"])
+    latest = latest_fetch(search_pages.select("url", "fetched_at", "fetch_id", ok().alias("usable"))).where("usable")
+    asked = latest.join(wanted.select(F.col("search_url").alias("url")), "url", "left_semi")
+    hits = search_hits(search_pages, chosen=asked.select("fetch_id"))
     return hits.join(wanted, "search_url").select("pmid", "url", "term", "page_pos", "glossary_url", "term_pos",
                                                   "pos")
 

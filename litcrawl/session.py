@@ -104,6 +104,13 @@ def task_parallelism(spark: SparkSession) -> int:
     return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
 
 
+def has_few_splits(df) -> bool:
+    """Whether the files behind ``df`` are too small to give every core a split of its own."""
+    spark = df.sparkSession
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size < spark.sparkContext.defaultParallelism * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread(df, *keys):
     """Hash-repartition ``df`` on ``keys`` (unique per row, so no skew) into
     :func:`task_parallelism` partitions before CPU-heavy per-row work.
