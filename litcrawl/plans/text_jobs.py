@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from litcrawl.operators import text as T
 from litcrawl.operators.relational import top_n_per_group
+from litcrawl.operators.relevance import best_matches, unit_weights
 from litcrawl.session import materialize
 from litcrawl.sources.tables import read_table
 
@@ -49,6 +50,16 @@ def corpus_keyword_rank(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return top.select("pmid", F.col("rank").cast("int").alias("rank"), "word", "tf", "score")
 
 
+def suggest_article_codes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` diagnosis codes whose descriptions are most like each abstract, by words weighed for their rarity."""
+    counts = materialize(_word_counts(spark, root))
+    documents = counts.select("pmid").distinct().count()
+    rarity = counts.groupBy("word").agg(F.log(F.lit(float(documents)) / F.count(F.lit(1))).alias("idf"))
+    codes = read_table(spark, root, "stored_codes").select(F.col("code").alias("pmid"), F.col("description").alias("abstract"))
+    described = T.word_counts(T.tokenize(T.split_sentences(codes.where("pmid IS NOT NULL")))).withColumnRenamed("pmid", "code")
+    return best_matches(unit_weights(counts, rarity, "pmid"), unit_weights(described, rarity, "code"), "pmid", "code", k)
+
+
 def term_keyword_profile(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Each search term described by the words most used in the abstracts it found."""
     tf = _word_counts(spark, root)
