@@ -20,6 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ from litcrawl.session import materialize
 
 WORDS = 5
 PERCENT = 75
-TOKENS_PER_BUCKET = 1 << 21  # postings that one task counts
+PART_BYTES = 4 << 20  # of texts whose shingles a task holds at once, at about ten times the size
+TOKENS_PER_BUCKET = 1 << 19  # postings that one task counts at once, at about 100 bytes each
 MOST_COMMON = 1 << 20  # common shingles told to every task, at 8 bytes each
 LARGEST_SMALL_SET = 12
 BLOCK = 4096  # members of a group that one task compares
@@ -76,9 +78,21 @@ def _classes(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.array([_class_of(tokens) for tokens in sets], dtype=np.int64), sets
 
 
-def _describe(batches):
-    """Class and set size of every document; the first row of a batch also lists its common shingles."""
+def _parts(batches, column: int):
+    """Batches cut to texts of ``PART_BYTES`` in all, so that memory doesn't follow the size of Spark's batches."""
     for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def _describe(batches):
+    """Class and set size of every document; the first row of each part of a batch also lists its common shingles."""
+    for batch in _parts(batches, 1):
         classes, sets = _classes(batch.column(1))
         _, first = np.unique(classes, return_index=True)
         tokens, counts = np.unique(np.concatenate([sets[i] for i in first] or [_NONE]), return_counts=True)
@@ -136,9 +150,9 @@ def _read_postings(table: pa.Table):
 
 
 def _post(common: np.ndarray, buckets: int):
-    """Deal the shingles of a batch's classes to buckets: common ones by class, the others by shingle."""
+    """Deal the shingles of classes to buckets: common ones by class, the others by shingle."""
     def post(batches):
-        for batch in batches:
+        for batch in _parts(batches, 0):
             classes, sets = _classes(batch.column(0))
             _, first = np.unique(classes, return_index=True)
             first = first[[len(sets[i]) > 0 for i in first]] if len(first) else first
@@ -361,6 +375,12 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each component: the one with the smallest ``doc_id``."""
-    kept = near_duplicate_components(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """``documents`` with one row of each component, the one that is stored first.
+
+    Rows count each, whatever their ``doc_id``: of repeated rows one stays, and rows
+    with a null id stay unless they are copies.  So do all rows without a word.
+    ``documents`` is read several times, with its rows in the same place: pass a stored table.
+    """
+    numbered = documents.withColumn("__row", F.monotonically_increasing_id())
+    kept = near_duplicate_components(numbered.select(F.col("__row").alias("doc_id"), "text")).where("doc_id = component_id")
+    return numbered.join(kept.select(F.col("doc_id").alias("__row")), "__row", "left_semi").drop("__row")
