@@ -22,6 +22,9 @@ from litcrawl.sources.store import Store
 from litcrawl.sources.tables import read_table
 
 
+HIT_ORDER = ["page_pos", "glossary_url", "term_pos", "pos"]  # the first hit of an article id queues it
+
+
 class LoadFailed(RuntimeError):
     """A page the load depends on is missing or did not return status 200."""
 
@@ -73,8 +76,7 @@ def search_results(glossary_pages: DataFrame, search_pages: DataFrame, n: int |
     latest = latest_fetch(search_pages.select("url", "fetched_at", "fetch_id", ok().alias("usable"))).where("usable")
     asked = latest.join(wanted.select(F.col("search_url").alias("url")), "url", "left_semi")
     hits = search_hits(search_pages, chosen=asked.select("fetch_id"))
-    return hits.join(wanted, "search_url").select("pmid", "url", "term", "page_pos", "glossary_url", "term_pos",
-                                                  "pos")
+    return hits.join(wanted, "search_url").select("pmid", "url", "term", "search_url", *HIT_ORDER)
 
 
 def load_article_ids(glossary_pages: DataFrame, search_pages: DataFrame, store: Store, n: int | None = None,
@@ -83,7 +85,7 @@ def load_article_ids(glossary_pages: DataFrame, search_pages: DataFrame, store:
     order, then hit order); queued ids are skipped; new rows have ``ranyn``
     false.  Returns the rows appended."""
     hits = search_results(glossary_pages, search_pages, n, page, terms).withColumn("ranyn", F.lit(False))
-    return store.insert_if_absent(hits, "article_queue", ["pmid"], ["page_pos", "glossary_url", "term_pos", "pos"])
+    return store.insert_if_absent(hits, "article_queue", ["pmid"], HIT_ORDER)
 
 
 def load_articles(article_pages: DataFrame, store: Store, n: int | None = None, keep_failed: bool = False,
