@@ -27,7 +27,7 @@ from litcrawl.llm.workers import map_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(SPLIT_PATTERN).findall
 SLICE_CHARS = 1 << 20
-KNOWN_CHARS = 6_000_000  # of words whose tokens are kept; about 0.1 GB
+KNOWN_CHARS = 2_000_000  # of words whose tokens are kept; about 40 MB
 
 # Each word is a list of tokens between two -1, with the rank of every pair of neighbours.  A round
 # contracts the first pair of least rank and looks up the two pairs that this makes.
