@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from litcrawl.functions import extractors as X
 from litcrawl.functions.text import strip_ws
-from litcrawl.operators.pages import MOST_TOLD, latest_ids
+from litcrawl.operators.pages import MOST_TOLD, latest_ids, ok
 from litcrawl.session import has_few_splits, materialize, ship_package, spread
 
 _ARROW = {
@@ -103,11 +103,18 @@ def select_elements(pages: DataFrame, tag: str | None = "a", css_class: str | No
                          chosen=latest_ids(pages))
 
 
-def glossary_paragraphs(pages: DataFrame, container: tuple = X.GLOSSARY_CONTAINER) -> DataFrame:
+def _explode_kept(pages: DataFrame, every: bool, rule, inputs, keep, fields) -> DataFrame:
+    """:func:`explode_pages` of each URL's latest page, or of ``every`` page with its ``fetch_id``."""
+    if every:
+        return explode_pages(pages.where(ok()), rule, inputs, ["fetch_id", *keep], fields)
+    return explode_pages(pages, rule, inputs, keep, fields, chosen=latest_ids(pages))
+
+
+def glossary_paragraphs(pages: DataFrame, container: tuple = X.GLOSSARY_CONTAINER, every: bool = False) -> DataFrame:
     """``(url, page_pos, pos, text)`` for each ``p`` of the first glossary container
     of each current glossary page."""
     rule = partial(X.container_paragraphs, container=container)
-    return explode_pages(pages, rule, ["html"], ["url", "page_pos"], [("text", StringType())], chosen=latest_ids(pages))
+    return _explode_kept(pages, every, rule, ["html"], ["url", "page_pos"], [("text", StringType())])
 
 
 def split_definitions(paragraphs: DataFrame, header: str = "Browse dictionary by letter") -> DataFrame:
@@ -126,17 +133,19 @@ def split_definitions(paragraphs: DataFrame, header: str = "Browse dictionary by
                     strip_ws("_raw_term").alias("term"), strip_ws("_raw_def").alias("definition")))
 
 
-def extract_glossary(pages: DataFrame) -> DataFrame:
-    """``(url, page_pos, pos, term, definition)`` from every current glossary page."""
-    return split_definitions(glossary_paragraphs(pages))
+def extract_glossary(pages: DataFrame, every: bool = False) -> DataFrame:
+    """``(url, page_pos, pos, term, definition)`` from every current glossary page,
+    or from ``every`` page ever landed, with its ``fetch_id`` in front."""
+    return split_definitions(glossary_paragraphs(pages, every=every))
 
 
-def extract_code_entries(pages: DataFrame) -> DataFrame:
-    """``(page_url, pos, code, href, url, description)`` from the current code pages."""
-    rows = explode_pages(pages, X.code_entries, ["html", "url"], ["url"],
+def extract_code_entries(pages: DataFrame, every: bool = False) -> DataFrame:
+    """``(page_url, pos, code, href, url, description)`` from the current code pages,
+    or from ``every`` one ever landed, with its ``fetch_id`` in front."""
+    rows = _explode_kept(pages, every, X.code_entries, ["html", "url"], ["url"],
                          [("code", StringType()), ("href", StringType()), ("entry_url", StringType()),
-                          ("description", StringType())], chosen=latest_ids(pages))
-    return rows.select(F.col("url").alias("page_url"), "pos", "code", "href",
+                          ("description", StringType())])
+    return rows.select(*(["fetch_id"] if every else []), F.col("url").alias("page_url"), "pos", "code", "href",
                        F.col("entry_url").alias("url"), "description")
 
 

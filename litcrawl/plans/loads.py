@@ -59,12 +59,13 @@ def load_medical_conditions(code_pages: DataFrame, store: Store) -> DataFrame:
 
 
 def search_results(glossary_pages: DataFrame, search_pages: DataFrame, n: int | None = None,
-                   page: int = 1, terms: DataFrame | None = None) -> DataFrame:
+                   page: int = 1, terms: DataFrame | None = None, hits: DataFrame | None = None) -> DataFrame:
     """Hits for the first ``n`` glossary terms: ``pmid, url, term`` plus ordering columns.
 
     Each term's search URL resolves to its latest landed fetch; a missing,
     failed or empty page yields no hits.  ``terms`` may pass glossary rows
-    already extracted (and checked) from ``glossary_pages``.
+    already extracted (and checked) from ``glossary_pages``, and ``hits`` those of
+    every search page ever landed, with its ``fetch_id``.
     """
     terms = health_terms(glossary_pages) if terms is None else terms
     if n is not None:
@@ -75,7 +76,10 @@ def search_results(glossary_pages: DataFrame, search_pages: DataFrame, n: int |
     wanted = first_per_key(wanted, ["search_url"], ["page_pos", "glossary_url", "term_pos"])
     latest = latest_fetch(search_pages.select("url", "fetched_at", "fetch_id", ok().alias("usable"))).where("usable")
     asked = latest.join(wanted.select(F.col("search_url").alias("url")), "url", "left_semi")
-    hits = search_hits(search_pages, chosen=asked.select("fetch_id"))
+    if hits is None:
+        hits = search_hits(search_pages, chosen=asked.select("fetch_id"))
+    else:
+        hits = hits.join(asked.select("fetch_id"), "fetch_id", "left_semi").distinct()
     return hits.join(wanted, "search_url").select("pmid", "url", "term", "search_url", *HIT_ORDER)
 
 
