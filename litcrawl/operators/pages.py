@@ -16,6 +16,7 @@ from litcrawl.session import materialize
 
 MOST_TOLD = 1 << 21  # fetch ids sent to every task, some 100 MB there
 
+
 def ok() -> Column:
     """A fetch that returned a page: status 200 with a body."""
     return (F.col("status") == 200) & F.col("html").isNotNull()
@@ -69,3 +70,8 @@ def successful_pages(pages: DataFrame, columns=("fetch_id", "pmid", "url", "fetc
     """Fetches that returned a page, each fetch once."""
     good = pages.where(ok())
     return keep_fetches(good, good.select("fetch_id")).select(*columns)
+
+
+def current_pages(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each URL, kept only when it returned a page."""
+    return keep_fetches(pages, latest_ids(pages))
