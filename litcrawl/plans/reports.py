@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from litcrawl.functions.text import utc_day
 from litcrawl.operators.extract import article_url
-from litcrawl.operators.pages import ok
+from litcrawl.operators.pages import keep_fetches, ok
 from litcrawl.session import run_dir
 from litcrawl.sources import fetch as S
 from litcrawl.sources.store import Store
@@ -246,12 +246,16 @@ def quarantine_split(pages: DataFrame, site: str = "https://lit.example/") -> tu
     return good, bad
 
 
-def quarantine_bad_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """Article fetches breaking the fetch-record rules, written to a quarantine table."""
-    _good, bad = quarantine_split(_t(spark, root, "article_pages"))
-    out = os.path.join(run_dir(spark, "quarantine"), "quarantine.parquet")
-    bad.write.parquet(out)
-    return spark.read.parquet(out)
+def quarantine_bad_fetches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Article fetches breaking the fetch-record rules, written to ``quarantine.parquet``.
+
+    The good ones pass on to ``article_pages.parquet`` beside it, each fetch once.
+    """
+    good, bad = quarantine_split(_t(spark, root, "article_pages"))
+    out = out or run_dir(spark, "quarantine")
+    keep_fetches(good, good.select("fetch_id")).write.parquet(os.path.join(out, "article_pages.parquet"))
+    bad.write.parquet(os.path.join(out, "quarantine.parquet"))
+    return spark.read.parquet(os.path.join(out, "quarantine.parquet"))
 
 
 def replay_fetch_lenient(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 
 from litcrawl.operators.extract import abstract_paragraphs, join_paragraphs
+from litcrawl.plans import reports
 from litcrawl.sources import fetch as S
-from litcrawl.sources.tables import read_table
+from litcrawl.sources.tables import SchemaMismatch, read_table
 from tests import fixtures
 
 
@@ -65,3 +66,30 @@ def test_joined_paragraphs_equal_article_text(spark, scratch):
     texts = {r.website_url: r.text for r in extract_articles(spark, root).collect()}
     assert joined == {u: t for u, t in texts.items() if u in joined}
     assert joined["https://lit.example/101/"] == "One.  Two: three."
+
+
+def test_a_request_error_ends_a_status_only_replay(spark):
+    rows = [(1, "u1", 500, None, None, fixtures.T0), (2, "u2", None, None, "made-up error", fixtures.T0)]
+    pages = spark.createDataFrame(rows, "fetch_id long, url string, status int, html string, error string, fetched_at timestamp")
+    assert S.replay_fetch(pages.where("url = 'u1'"), pages, "status_only").first().status == 500
+    for policy in ("status_only", "strict"):
+        with pytest.raises(S.FetchFailed):
+            S.replay_fetch(pages, pages, policy)
+    assert S.replay_fetch(pages, pages, "lenient").count() == 2
+
+
+def test_tables_of_another_schema_are_refused(spark, scratch):
+    spark.sql("SELECT 't' AS term").write.parquet(f"{scratch}/stored_terms.parquet")
+    spark.sql("SELECT 'c' AS code, 1 AS url, 'd' AS description").write.parquet(f"{scratch}/stored_codes.parquet")
+    for name in ("stored_terms", "stored_codes"):
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, scratch, name)
+
+
+def test_good_fetches_pass_the_quarantine_once(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    bad = {r.fetch_id for r in reports.quarantine_bad_fetches(spark, root, f"{scratch}/out").collect()}
+    every = read_table(spark, root, "article_pages").distinct()
+    good = read_table(spark, f"{scratch}/out", "article_pages")
+    assert sorted(map(repr, good.collect())) == sorted(repr(r) for r in every.collect() if r.fetch_id not in bad)
+    assert bad and good.count() == good.select("fetch_id").distinct().count()
