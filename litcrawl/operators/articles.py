@@ -24,16 +24,27 @@ def next_batch(pending: DataFrame, n: int | None = 1) -> DataFrame:
     return ordered if n is None else ordered.limit(n)
 
 
+def parse_fetches(pages: DataFrame) -> DataFrame:
+    """Every landed fetch with what its page says in place of the HTML:
+    ``url, fetched_at, fetch_id, status, title, authors, joi, text``."""
+    return parse_articles(pages, keep=("url", "fetched_at", "fetch_id", "status"))
+
+
 def extract_articles(queue: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per queue row: ``pmid, website_url, title, authors, joi, text``.
 
     The page is the latest fetch of the queue URL.  A missing page or a status
     other than 200 gives NULL ``title``, ``joi`` and ``text`` and no authors; a
-    status 200 without a body parses as an empty page.
+    status 200 without a body parses as an empty page.  ``pages`` are landed pages,
+    or what :func:`parse_fetches` made of them.
     """
     outcomes = latest_fetch(pages.select("url", "fetched_at", "fetch_id", "status"))
     good = outcomes.where("status = 200").join(queue.select("url").distinct(), "url", "left_semi")
-    parsed = parse_articles(pages, chosen=good.select("fetch_id"))
+    if "html" in pages.columns:
+        parsed = parse_articles(pages, chosen=good.select("fetch_id"))
+    else:
+        parsed = (pages.join(good.select("fetch_id"), "fetch_id", "left_semi")
+                  .dropDuplicates(["fetch_id"]).select("url", "title", "authors", "joi", "text"))
     return (queue.select("pmid", F.col("url").alias("website_url"))
             .join(parsed, F.col("website_url") == parsed.url, "left")
             .select("pmid", "website_url", "title",

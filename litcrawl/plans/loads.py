@@ -102,25 +102,29 @@ def load_articles(article_pages: DataFrame, store: Store, n: int | None = None,
     the article rows are appended last: an article row marks its id done, so a
     run that stops half-way is completed by running again.  Failed downloads
     stay pending unless ``keep_failed``, which stores them as rows of NULLs.
-    Returns the article rows appended.
+    ``article_pages`` may also be pages parsed before, as
+    :func:`~litcrawl.operators.articles.parse_fetches` gives them.  Returns the article rows appended.
     """
     stored_articles = store.read("stored_articles")
     pending = A.pending_articles(store.read("article_queue") if queue is None else queue, stored_articles)
     if n is not None:
         pending = pending.orderBy("pmid").limit(n)
-    parsed = store._stage(A.extract_articles(pending.select("pmid", "url"), article_pages), "parsed_articles")
-    good = A.fetched(parsed)
-    ids = store._stage(A.assign_author_ids(A.distinct_authors(good), store.read("stored_authors")), "author_ids")
-    store.append(ids.where(F.col("is_new")), "stored_authors")
-    links = A.link_publications(A.article_authors(good), ids)
-    store.insert_if_absent(links, "stored_links", ["pmid", "authorid"])
-    records = A.article_records(good)
-    if keep_failed:
-        failed = parsed.where(F.col("title").isNull()).select(
-            F.lit(None).cast("string").alias("title"), "website_url", F.lit(None).cast("string").alias("abstract"),
-            "pmid", F.lit(None).cast("string").alias("joi"))
-        records = records.unionByName(failed)
-    return store.append(records, "stored_articles")
+    with store.staging() as stage:
+        parsed = stage(A.extract_articles(pending.select("pmid", "url"), article_pages), "parsed_articles")
+        good = A.fetched(parsed)
+        names = A.distinct_authors(good)
+        ids = A.assign_author_ids(names, store.read("stored_authors"))
+        ids = stage(ids.join(names, "authorname", "left_semi"), "author_ids")
+        store.append(ids.where(F.col("is_new")), "stored_authors")
+        links = A.link_publications(A.article_authors(good), ids)
+        store.insert_if_absent(links, "stored_links", ["pmid", "authorid"])
+        records = A.article_records(good)
+        if keep_failed:
+            failed = parsed.where(F.col("title").isNull()).select(
+                F.lit(None).cast("string").alias("title"), "website_url", F.lit(None).cast("string").alias("abstract"),
+                "pmid", F.lit(None).cast("string").alias("joi"))
+            records = records.unionByName(failed)
+        return store.append(records, "stored_articles")
 
 
 # --- jobs over a folder of landed tables ------------------------------------------------

@@ -6,6 +6,7 @@ Every job takes a session and the folder holding the stored tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,15 @@ def repair_store(store: Store) -> DataFrame:
     rows = [df.select("pmid", *[F.lit(int(name == other)).alias(other) for other, _ in counted]) for name, df in counted]
     totals = rows[0].union(rows[1]).union(rows[2]).union(rows[3]).union(rows[4]).groupBy("pmid").agg(
         *[F.sum(name).alias(name) for name, _ in counted])
-    report = store._stage(totals.select(
+    report = f"{store.root}/_reports/repairs-{uuid.uuid4().hex[:12]}"
+    totals.select(
         "pmid", (F.col("kept") > 0).alias("stored"), F.when(F.col("queued") > 0, F.col("kept") > 0).alias("ranyn"),
-        (F.col("articles") - F.col("kept")).alias("articles_removed"), (F.col("links") - F.col("kept_links")).alias("links_removed")),
-        "repairs")
+        (F.col("articles") - F.col("kept")).alias("articles_removed"), (F.col("links") - F.col("kept_links")).alias("links_removed")
+    ).write.parquet(report)
     # Articles come last: the others are found from them, so a run that stops half-way is completed by the next.
     for name, wanted in (("stored_links", kept_links), ("article_queue", flagged), ("stored_articles", kept)):
         store.replace(wanted, name)
-    return report
+    return store.spark.read.parquet(report)
 
 
 def repair_store_job(spark: SparkSession, root: str) -> DataFrame:
