@@ -105,7 +105,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and an edited version of it, and compare it with that and the next document.
 
-    The edit replaces the last quarter of a text by the start of the next one.
+    The edit replaces the last quarter of a text by the start of the next one.  Null
+    texts count as empty ones; repeated rows and those without an id all get a result.
     """
     work = work_dir(spark)
     documents = version_sketch.with_next(_table(spark, folder, "documents"))
@@ -114,17 +115,17 @@ def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         F.left("text", (length - F.floor(length / 4)).cast("int")), "next_head"))
     stored = f"{work}/versions-{uuid.uuid4().hex}"
     edited.select(
-        "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.monotonically_increasing_id().alias("key"), "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         version_sketch.paragraph_digests("text").alias("own"), version_sketch.paragraph_digests("edited").alias("edited"),
         F.col("next_digests").alias("next")).write.parquet(stored)
     versions = spark.read.parquet(stored)
-    pairs = versions.select(F.col("doc_id").alias("key"), F.col("own").alias("left"), F.explode(F.array(
+    pairs = versions.select("key", F.col("own").alias("left"), F.explode(F.array(
         F.struct(F.lit("edited").alias("part"), F.col("edited").alias("right")),
         F.struct(F.lit("next").alias("part"), F.col("next").alias("right")))).alias("other")).select(
         "key", "other.part", "left", "other.right")
-    like = version_sketch.likeness(pairs).groupBy(F.col("key").alias("doc_id")).agg(
+    like = version_sketch.likeness(pairs).groupBy("key").agg(
         F.max(F.when(F.col("part") == "edited", F.col("likeness"))).alias("near_edited"),
         F.max(F.when(F.col("part") == "next", F.col("likeness"))).alias("near_next"))
-    return versions.join(like, "doc_id").select(
+    return versions.join(like, "key").select(
         "doc_id", "n_chars", "edited_sha256", version_sketch.fingerprint("own").alias("fingerprint"),
         version_sketch.fingerprint("edited").alias("edited_fingerprint"), "near_edited", "near_next")

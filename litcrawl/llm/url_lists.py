@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column | str) -> Column:
-    """The host of a URL in lower case, without user, port or final dot; null if there is none."""
+    """The host of a URL in lower case, without user, port or final dot; null if there is none.
+
+    An IPv6 address keeps its brackets.  Blanks before the URL are ignored, as browsers do.
+    """
     url = F.col(url) if isinstance(url, str) else url
-    host = F.lower(F.regexp_extract(url, r"^(?i:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:@]+)", 1))
+    host = F.lower(F.regexp_extract(url, r"^\s*(?i:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#@]*\]|[^/?#:@\[]+)", 1))
     return F.nullif(F.rtrim(host, F.lit(".")), F.lit(""))
 
 

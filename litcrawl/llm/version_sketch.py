@@ -5,8 +5,10 @@ Bloom lookup table: three rows of cells, in each of which every digest has one
 cell, that hold a count and the exclusive or of the digests and of their
 checksums.  Subtracting the tables of two versions cancels what they share.  A
 cell left with a single digest names it, and removing that digest from the other
-rows frees further cells (Goodrich and Mitzenmacher, 2011).  Where cells remain,
-the pair is tried again with a larger table.
+rows frees further cells (Goodrich and Mitzenmacher, 2011).
+
+A fingerprint is a small table of fixed size, enough for a few differences however
+long the texts are.  Where cells remain, the pair is tried again with a larger table.
 
 Everything here is DataFrame functions.
 """
@@ -23,7 +25,7 @@ from litcrawl.session import work_dir
 # A paragraph is a line; a longer one is cut at the first sentence end after 96 characters, or after 256.
 PARAGRAPH = r"[^\n]{1,96}[^\n.!?]{0,160}\S*"
 ROWS = 3
-FINGERPRINT_CELLS = 4  # in each row of the table that a fingerprint spells out
+FINGERPRINT_CELLS = 8  # in each row of the table that a fingerprint spells out
 CELLS_PER_DIGEST = 1.8
 PEELINGS = 9
 MOST_ATTEMPTS = 12
@@ -39,17 +41,53 @@ def _cell(digest: str, row: int, cells: str, attempt: int) -> str:
     return f"CAST(pmod(xxhash64({digest}, {attempt * ROWS + row}), {cells}) AS BIGINT)"
 
 
+def _places(digest: str) -> str:
+    """The digest's cell in each row of a small table, whose cells are numbered through."""
+    cells = [f"CAST({row * FINGERPRINT_CELLS} + {_cell(digest, row, str(FINGERPRINT_CELLS), 0)} AS INT)" for row in range(ROWS)]
+    return f"array({', '.join(cells)})"
+
+
+def _check(digest: str) -> str:
+    return f"CAST(hash({digest}) AS BIGINT)"
+
+
+def _combined(a: str, b: str, sign: str) -> str:
+    """Two cells of small tables taken together."""
+    return (f"named_struct('n', {a}.n {sign} {b}.n, 'digest', {a}.digest ^ {b}.digest, "
+            f"'checksum', {a}.checksum ^ {b}.checksum)")
+
+
+def small_table(digests: str) -> str:
+    """An expression for the small table of a column's digests: an array of cells ``n, digest, checksum``."""
+    entries = (f"transform({digests}, d -> named_struct('n', 1L, 'digest', d, 'checksum', {_check('d')}, "
+               f"'places', {_places('d')}))")
+    empty = "named_struct('n', 0L, 'digest', 0L, 'checksum', 0L)"
+    # A lambda over an array of one gives its value a name, so that it is worked out once.
+    return (f"transform(array({entries}), es -> transform(sequence(0, {ROWS * FINGERPRINT_CELLS - 1}), i -> aggregate("
+            f"filter(es, e -> array_contains(e.places, i)), {empty}, (c, e) -> {_combined('c', 'e', '+')})))[0]")
+
+
 def fingerprint(digests: str) -> Column:
-    """A small table of a column's digests in hexadecimal digits: count and exclusive or of every cell.
+    """The small table of a column's digests, each cell as hexadecimal count, digest and checksum.
 
     Sets that are equal have equal fingerprints, in whatever order they come.
     """
-    cells = []
-    for row in range(ROWS):
-        for cell in range(FINGERPRINT_CELLS):
-            own = f"filter({digests}, d -> {_cell('d', row, str(FINGERPRINT_CELLS), 0)} = {cell})"
-            cells.append(f"hex(size({own})), '.', hex(aggregate({own}, 0L, (x, d) -> x ^ d))")
-    return F.expr(f"concat({", '-', ".join(cells)})")
+    return F.expr(f"array_join(transform({small_table(digests)}, "
+                  "c -> concat_ws('.', hex(c.n), hex(c.digest), right(hex(c.checksum), 8))), '-')")
+
+
+def peel_small(left: str, right: str) -> Column:
+    """``cells, found``: what is left of two small tables' difference, and the digests recovered from it."""
+    pure = (f"transform(filter(slice(s.cells, step % {ROWS} * {FINGERPRINT_CELLS} + 1, {FINGERPRINT_CELLS}), "
+            f"c -> abs(c.n) = 1 AND c.checksum = {_check('c.digest')}), c -> named_struct("
+            f"'n', c.n, 'digest', c.digest, 'checksum', c.checksum, 'places', {_places('c.digest')}))")
+    without = (f"transform(s.cells, (c, i) -> aggregate(filter(freed, p -> array_contains(p.places, i)), c, "
+               f"(x, p) -> {_combined('x', 'p', '-')}))")
+    step = (f"transform(array({pure}), freed -> named_struct('cells', IF(size(freed) = 0, s.cells, {without}), "
+            "'found', concat(s.found, freed)))[0]")
+    cells = f"zip_with({left}, {right}, (x, y) -> {_combined('x', 'y', '-')})"
+    none = "CAST(array() AS array<struct<n: bigint, digest: bigint, checksum: bigint, places: array<int>>>)"
+    return F.expr(f"aggregate(sequence(0, {PEELINGS - 1}), named_struct('cells', {cells}, 'found', {none}), (s, step) -> {step})")
 
 
 def _entry(row: str, cell: str, n: str) -> str:
@@ -102,10 +140,18 @@ def differences(pairs: DataFrame) -> DataFrame:
     sets ``left`` and ``right``; ``side`` is 1 for a digest on the left and -1 for
     one on the right.  Equal sets give no row, and so do empty ones.  ``pairs`` is
     read once per attempt, so pass a stored table.
+
+    The fingerprints of both sides are compared first, row by row; pairs that differ
+    in more than these can tell go on to tables that fit their size.
     """
     spark = pairs.sparkSession
     folder = f"{work_dir(spark)}/differences-{uuid.uuid4().hex}"
-    left = pairs
+    pairs.select("key", "part", peel_small(small_table("left"), small_table("right")).alias("peeled")).select(
+        "key", "part", F.expr("transform(peeled.found, d -> struct(d.digest, CAST(d.n AS INT) AS side))").alias("found"), F.expr("exists(peeled.cells, c -> c.n <> 0 OR c.digest <> 0)").alias("stuck"),
+    ).write.parquet(f"{folder}/small")
+    small = spark.read.parquet(f"{folder}/small")
+    found = small.where("NOT stuck").select("key", "part", F.inline("found"))
+    left = pairs = pairs.join(small.where("stuck").select("key", "part"), ["key", "part"], "left_semi")
     for attempt in range(MOST_ATTEMPTS):
         # All cells of a pair come from one row, so after this exchange no sum needs another.
         dealt = left.repartition(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
@@ -118,15 +164,13 @@ def differences(pairs: DataFrame) -> DataFrame:
         left = pairs.join(stuck, ["key", "part"], "left_semi")
     else:
         raise RuntimeError(f"tables of {MOST_ATTEMPTS} sizes did not separate all digests")
-    found = None
     for done in range(attempt + 1):
         rows = spark.read.parquet(f"{folder}/{done}")
         whole = rows
         if done < attempt:
             failed = rows.where(F.col("row") < ROWS).select("key", "part").distinct()
             whole = rows.join(failed, ["key", "part"], "left_anti")
-        whole = whole.select("key", "part", "digest", "side")
-        found = whole if found is None else found.unionByName(whole)
+        found = found.unionByName(whole.select("key", "part", "digest", "side"))
     return found
 
 
@@ -142,21 +186,31 @@ def with_next(documents: DataFrame) -> DataFrame:
     """``doc_id, text, next_head, next_digests`` with each document's successor by ``doc_id``.
 
     ``next_head`` is the start of the next text, a quarter as long as this one at
-    most; the last document's successor is the first.  Needs distinct ``doc_id``.
+    most; the last document's successor is the first.  A null ``doc_id`` comes first,
+    rows with the same one follow each other, and a null text counts as an empty one.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    key = F.struct("doc_id", F.xxhash64(text).alias("digest"))  # rows that share it are copies
+    texts = documents.select(key.alias("key"), text.alias("text")).withColumn(
+        "copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (texts.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("wanted"))
-              .repartitionByRange(partitions, "doc_id").withColumn("range", F.spark_partition_id()).checkpoint())
-    me = F.struct("doc_id", "wanted")
+    ranged = (documents.select(key.alias("key"), F.floor(F.length(text) / 4).cast("int").alias("wanted"))
+              .groupBy("key", "wanted").agg(F.count(F.lit(1)).alias("copies"))
+              .repartitionByRange(partitions, "key").withColumn("range", F.spark_partition_id()).checkpoint())
+    me = F.struct("key", "wanted", "copies")
     lasts = ranged.groupBy("range").agg(F.max(me).alias("last"))
     over = Window.orderBy("range")
     before = lasts.select("range", F.coalesce(F.lag("last").over(over), F.last("last").over(
         over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("earlier"))
-    asked = (ranged.withColumn("asker", F.lag(me).over(Window.partitionBy("range").orderBy("doc_id")))
-             .join(before, "range").select("doc_id", F.coalesce("asker", "earlier").alias("asker")))
-    heads = texts.join(asked, "doc_id").select(
-        F.col("asker.doc_id").alias("doc_id"), F.left("text", F.col("asker.wanted")).alias("next_head"),
-        paragraph_digests("text").alias("next_digests"))
-    return texts.join(heads, "doc_id")
+    asked = (ranged.withColumn("asker", F.lag(me).over(Window.partitionBy("range").orderBy("key")))
+             .join(before, "range").select("key", F.coalesce("asker", "earlier").alias("asker")))
+    heads = texts.where("copy = 1").join(asked, "key").select(
+        F.col("asker.key").alias("key"), F.col("asker.copies").alias("copies"),
+        F.left("text", F.col("asker.wanted")).alias("next_head"), paragraph_digests("text").alias("next_digests"))
+    # The next document of all copies but the last is the next copy.
+    last = F.col("copy") == F.col("copies")
+    return texts.join(heads, "key").select(
+        "key.doc_id", "text",
+        F.when(last, F.col("next_head")).otherwise(F.left("text", F.floor(F.length("text") / 4).cast("int"))).alias("next_head"),
+        F.when(last, F.col("next_digests")).otherwise(paragraph_digests("text")).alias("next_digests"))

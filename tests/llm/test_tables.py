@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import hashlib
 import os
 import random
 import re
@@ -93,16 +94,44 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert prints[0] == prints[1] != prints[2] and prints[3] == prints[4]
 
 
+def test_versions_of_odd_documents(spark, scratch):
+    rng = random.Random(5)
+    long = ["\n".join(f"line {rng.randrange(60)}" for _ in range(n)) for n in (3, 40, 80)]
+    rows = [(4, "a\nb\nc\nd"), (2, long[0]), (2, long[0]), (2, long[0]), (2, "other"), (None, long[1]), (None, None), (7, ""),
+            (8, None), (9, long[2]), (9, long[1]), (11, "äöü😀" * 9)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = collections.Counter((r.doc_id, r.n_chars, r.edited_sha256, round(r.near_edited, 9), round(r.near_next, 9))
+                                for r in jobs.version_fingerprints(spark, scratch).collect())
+
+    def like(a, b):
+        a, b = paragraphs(a), paragraphs(b)
+        return round(len(a & b) / len(a | b), 9) if a | b else 1.0
+
+    # Texts with equal ids may follow each other in any order, copies in a row.
+    def wanted(order):
+        for (doc, text), (_, after) in zip(order, order[1:] + order[:1]):
+            cut = len(text) // 4
+            edited = text[:len(text) - cut] + after[:cut]
+            yield doc, len(text), hashlib.sha256(edited.encode()).hexdigest(), like(text, edited), like(text, after)
+
+    nulls, twos, nines = ([(d, t or "") for d, t in rows if d == doc] for doc in (None, 2, 9))
+    rest = {d: [(d, t or "")] for d, t in rows}
+    orders = [collections.Counter(wanted([*a, *b, *rest[4], *rest[7], *rest[8], *c, *rest[11]]))
+              for a in (nulls, nulls[::-1]) for b in (twos, twos[::-1]) for c in (nines, nines[::-1])]
+    assert found in orders
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     day = [dt.datetime(2026, 1, d) for d in range(1, 12)]
     entries = spark.createDataFrame(
         [("ads", "Bad.example", True, day[2]), ("ads", "bad.example", False, day[5]), ("ads", "bad.example", True, day[8]),
-         ("spam", "sub.bad.example", True, day[3]), ("spam", None, True, day[3])],
+         ("spam", "sub.bad.example", True, day[3]), ("spam", None, True, day[3]), ("ads", "[2001:db8::1]", True, day[1])],
         "list string, host string, listed boolean, changed_at timestamp")
     cases = [("http://bad.example/x", day[1], []), ("http://bad.example/x", day[2], ["ads"]),
              ("//u@SUB.bad.example:80/", day[4], ["ads", "spam"]), ("http://bad.example./", day[5], []),
              ("https://notbad.example/", day[4], []), ("https://a.bad.example?q", day[9], ["ads"]),
-             (None, day[4], []), ("http://bad.example/", None, []), ("no url", day[4], [])]
+             (None, day[4], []), ("http://[2001:db8::1]/a", day[4], ["ads"]), ("http://[2001:DB8::1]:80", day[4], ["ads"]),
+             ("http://[2001:db9::2]:80/b", day[4], []), (" http://bad.example/x", day[4], ["ads"]), ("http://bad.example/", None, []), ("no url", day[4], [])]
     captures = spark.createDataFrame([(i, u, t, True) for i, (u, t, _) in enumerate(cases)],
                                      "id int, url string, fetched_at timestamp, allowed boolean")
     found = {r.id: (r.matched_lists, r.allowed) for r in url_lists.filter_captures(captures, entries).collect()}
