@@ -48,6 +48,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 def read_where(spark: SparkSession, root: str, name: str, column: str, value) -> DataFrame:
     """All declared columns of the rows whose ``column`` equals ``value``.
 
-    The equality is pushed into the Parquet scan; a NULL never matches.
+    The equality is pushed into the Parquet scan; a NULL never matches.  Where a
+    :class:`~litcrawl.sources.store.Store` wrote the table and ``column`` is its key,
+    row groups without the value are skipped by their Bloom filters.
     """
     return read_table(spark, root, name).where(F.col(column) == F.lit(value))
