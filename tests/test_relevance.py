@@ -46,3 +46,19 @@ def test_suggested_codes_equal_all_pairs(spark, data_dir, monkeypatch, first_wor
         assert [s for s, _ in found[pmid]] == pytest.approx([-s for s, _ in best], abs=2e-6)
         assert len({c for _, c in found[pmid]}) == len(best)
     assert sum([c for _, c in found[p]] == [c for _, c in best] for p, best in want.items()) > 0.95 * len(want)
+
+
+def test_matches_do_not_depend_on_how_the_work_is_dealt(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    whole = text_jobs.suggest_article_codes(spark, root).collect()
+    monkeypatch.setattr(relevance, "ITEMS_PER_TASK", 7)
+    assert sorted(text_jobs.suggest_article_codes(spark, root).collect()) == sorted(whole) != []
+
+
+def test_equal_scores_go_to_the_smaller_item_in_one_pass(spark):
+    """Thousands of items that all share a word are matched without a row for each pair."""
+    texts = spark.range(2000).selectExpr("CAST(id AS STRING) AS text", "'fever' AS word", "1D AS weight")
+    items = spark.range(20000).selectExpr("lpad(id, 5, '0') AS item", "'fever' AS word", "1D AS weight")
+    found = relevance.best_matches(texts, items, "text", "item", 3)
+    assert found.groupBy("rank", "item", "score").count().orderBy("rank").collect() == [
+        (1, "00000", 1.0, 2000), (2, "00001", 1.0, 2000), (3, "00002", 1.0, 2000)]
