@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litcrawl.functions.text import UNICODE_WHITESPACE
-from litcrawl.session import spread
+from litcrawl.session import task_parallelism
 
 _WS_CHARS = "".join(f"\\u{ord(c):04x}" for c in UNICODE_WHITESPACE)
 WS = f"[{_WS_CHARS}]"
@@ -29,19 +29,23 @@ SENTENCE_RE = (f"(?s)({WS}*)([.?!](?={WS}|\\z)|{NON_WS}.*?(?:[.?!](?={WS}|\\z)|(
 # last non-context character of its piece.
 TOKEN_RE = f"({WS}*)([{_CTX}]|{_CORE}(?:{NON_WS}*{_CORE})?)"
 LETTER_RE = r"\p{L}"
+TASK_BYTES = 1 << 20  # of text in one task: as sorted rows of tokens with their statistics it takes about 300 times as much
 
 
 def documents(stored_articles: DataFrame) -> DataFrame:
     """One ``(pmid, abstract)`` per pmid with an abstract; of several, the smallest.
 
     Copies are dropped by a map-side-combined aggregate (an article stored many
-    times costs one row per map task), then documents are spread over
-    :func:`~litcrawl.session.task_parallelism` partitions by ``pmid``, which
-    every later window reuses without another shuffle.
+    times costs one row per map task), then documents are spread by ``pmid``,
+    which every later window reuses without another shuffle.  There are at least
+    :func:`~litcrawl.session.task_parallelism` partitions, and more for more text,
+    so that a task sorts about ``TASK_BYTES`` of it however large the table is.
     """
-    deduped = (stored_articles.where(F.col("abstract").isNotNull())
-               .groupBy("pmid").agg(F.min("abstract").alias("abstract")))
-    return spread(deduped, "pmid")
+    spark = stored_articles.sparkSession
+    with_text = stored_articles.where(F.col("abstract").isNotNull())
+    total = with_text.agg(F.sum(F.octet_length("abstract"))).first()[0] or 0
+    partitions = max(task_parallelism(spark), -(-total // TASK_BYTES))
+    return with_text.groupBy("pmid").agg(F.min("abstract").alias("abstract")).repartition(partitions, "pmid")
 
 
 def _pieces(df: DataFrame, text: str, regex: str, keys: list[str], index: str, piece: str, base=None) -> DataFrame:

@@ -147,3 +147,10 @@ def test_term_statistics_match_python(spark):
         assert all(r.median_sentence == statistics.median(sentences) for r in rs), term
         assert all(r.in_sentences == len(set(sentences)) for r in rs)
     assert by_term["alpha"][0].tf == 4 and by_term["alpha"][0].median_sentence == 1.5
+
+
+def test_tasks_hold_little_text_however_large_the_table(spark):
+    made = spark.range(600).selectExpr("CAST(id AS STRING) AS pmid", "repeat(concat('word', id, ' '), 8000) AS abstract")
+    sizes = T.documents(made).groupBy(F.spark_partition_id()).agg(F.sum(F.length("abstract")).alias("chars")).collect()
+    assert sum(r.chars for r in sizes) == made.agg(F.sum(F.length("abstract"))).first()[0]
+    assert max(r.chars for r in sizes) < sum(r.chars for r in sizes) / 8 and len(sizes) > 24
