@@ -45,6 +45,8 @@ def documents(stored_articles: DataFrame) -> DataFrame:
     with_text = stored_articles.where(F.col("abstract").isNotNull())
     total = with_text.agg(F.sum(F.octet_length("abstract"))).first()[0] or 0
     partitions = max(task_parallelism(spark), -(-total // TASK_BYTES))
+    if partitions == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        partitions += 1  # with the aggregate's own number Spark would drop this exchange and merge partitions by their size
     return with_text.groupBy("pmid").agg(F.min("abstract").alias("abstract")).repartition(partitions, "pmid")
 
 

@@ -154,3 +154,13 @@ def test_tasks_hold_little_text_however_large_the_table(spark):
     sizes = T.documents(made).groupBy(F.spark_partition_id()).agg(F.sum(F.length("abstract")).alias("chars")).collect()
     assert sum(r.chars for r in sizes) == made.agg(F.sum(F.length("abstract"))).first()[0]
     assert max(r.chars for r in sizes) < sum(r.chars for r in sizes) / 8 and len(sizes) > 24
+
+
+def test_documents_are_not_merged_into_few_tasks(spark):
+    made = spark.range(400).selectExpr("CAST(id AS STRING) AS pmid", "'a few words.' AS abstract")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert T.documents(made).select(F.spark_partition_id()).distinct().count() > 30
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
