@@ -94,6 +94,14 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert prints[0] == prints[1] != prints[2] and prints[3] == prints[4]
 
 
+def test_texts_move_once_to_find_the_next_document(spark):
+    made = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    followed = version_sketch.with_next(made)
+    followed.collect()
+    plan = followed._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan and "ReusedExchange" in plan
+
+
 def test_versions_of_odd_documents(spark, scratch):
     rng = random.Random(5)
     long = ["\n".join(f"line {rng.randrange(60)}" for _ in range(n)) for n in (3, 40, 80)]
