@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from litcrawl.llm.workers import map_batches
+from litcrawl.llm.workers import map_batches, small_batches
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -180,7 +180,7 @@ def _convert(df: DataFrame, ranks: bytes, steps: list) -> DataFrame:
     kept = df.select(*[c for c in df.columns if c not in targets])
 
     def apply(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             for source, target, convert in steps:
                 values = [value for part in _parts(batch.column(source), SLICE_CHARS)
                           for value in convert(codec(ranks), part)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from litcrawl.llm.words import LOWER_ASCII, text_slices
-from litcrawl.llm.workers import map_batches
+from litcrawl.llm.workers import map_batches, small_batches
 
 FEATURES = 4096
 UNKNOWN = "und"
@@ -156,7 +156,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text",
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def predict(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
             for start, data, bounds in text_slices(batch.column(at)):
                 known = np.array([has_letter(data[a:b]) for a, b in zip(bounds, bounds[1:])])
