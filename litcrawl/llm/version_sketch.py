@@ -205,8 +205,9 @@ def with_next(documents: DataFrame) -> DataFrame:
         over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("earlier"))
     asked = (ranged.withColumn("asker", F.lag(me).over(Window.partitionBy("range").orderBy("key")))
              .join(before, "range").select("key", F.col("copies").alias("last_copy"), F.coalesce("asker", "earlier").alias("asker")))
-    # Compared with a constant, the copy's number would be limited before the shuffle, which would then move all texts twice.
-    heads = texts.join(asked, "key").where("copy = last_copy").select(
+    # The last copy stands for all.  An equality would become a key of the join, or limit the copies before their
+    # shuffle; either way all texts would move twice.
+    heads = texts.join(asked, "key").where("copy >= last_copy").select(
         F.col("asker.key").alias("key"), F.col("asker.copies").alias("copies"),
         F.left("text", F.col("asker.wanted")).alias("next_head"), paragraph_digests("text").alias("next_digests"))
     # The next document of all copies but the last is the next copy.
