@@ -29,6 +29,7 @@ FINGERPRINT_CELLS = 8  # in each row of the table that a fingerprint spells out
 CELLS_PER_DIGEST = 1.8
 PEELINGS = 9
 MOST_ATTEMPTS = 12
+PART_CHARS = 1 << 24  # of texts that one task sorts to find the next documents
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -192,12 +193,13 @@ def with_next(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
     key = F.struct("doc_id", F.xxhash64(text).alias("digest"))  # rows that share it are copies
-    texts = documents.select(key.alias("key"), text.alias("text")).withColumn(
-        "copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (documents.select(key.alias("key"), F.floor(F.length(text) / 4).cast("int").alias("wanted"))
               .groupBy("key", "wanted").agg(F.count(F.lit(1)).alias("copies"))
               .repartitionByRange(partitions, "key").withColumn("range", F.spark_partition_id()).checkpoint())
+    chars = 4 * (ranged.agg(F.sum(F.col("wanted") * F.col("copies"))).first()[0] or 0)
+    texts = (documents.select(key.alias("key"), text.alias("text")).repartition(max(partitions, -(-chars // PART_CHARS)), "key")
+             .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))))
     me = F.struct("key", "wanted", "copies")
     lasts = ranged.groupBy("range").agg(F.max(me).alias("last"))
     over = Window.orderBy("range")
@@ -205,8 +207,9 @@ def with_next(documents: DataFrame) -> DataFrame:
         over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("earlier"))
     asked = (ranged.withColumn("asker", F.lag(me).over(Window.partitionBy("range").orderBy("key")))
              .join(before, "range").select("key", F.col("copies").alias("last_copy"), F.coalesce("asker", "earlier").alias("asker")))
-    # Compared with a constant, the copy's number would be limited before the shuffle, which would then move all texts twice.
-    heads = texts.join(asked, "key").where("copy = last_copy").select(
+    # The last copy stands for all.  An equality would become a key of the join, or limit the copies before their
+    # shuffle; either way all texts would move twice.
+    heads = texts.join(asked, "key").where("copy >= last_copy").select(
         F.col("asker.key").alias("key"), F.col("asker.copies").alias("copies"),
         F.left("text", F.col("asker.wanted")).alias("next_head"), paragraph_digests("text").alias("next_digests"))
     # The next document of all copies but the last is the next copy.

@@ -96,10 +96,24 @@ def test_equal_texts_have_equal_fingerprints(spark):
 
 def test_texts_move_once_to_find_the_next_document(spark):
     made = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
-    followed = version_sketch.with_next(made)
-    followed.collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        followed = version_sketch.with_next(made)
+        followed.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = followed._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" not in plan and "ReusedExchange" in plan
+    assert "WindowGroupLimit" not in plan and "ReusedExchange" in plan and "copy" not in "".join(
+        line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_texts_are_dealt_by_their_amount(spark, monkeypatch):
+    monkeypatch.setattr(version_sketch, "PART_CHARS", 40)
+    made = spark.createDataFrame([(i, "eight ch") for i in range(100)], "doc_id long, text string")
+    followed = version_sketch.with_next(made)
+    assert followed.count() == 100
+    assert ", 20), REPARTITION_BY_NUM" in followed._jdf.queryExecution().executedPlan().toString()
 
 
 def test_versions_of_odd_documents(spark, scratch):
