@@ -1,8 +1,9 @@
 """Exact Jaccard join of documents on their five-word shingles.
 
-Documents with equal shingle sets form one class from the start.  A document can
-only have a partner if three quarters of its shingles occur in other classes
-too, so shingles are first counted over the corpus, and only such documents go on.
+Documents with equal shingle sets form one class from the start.  Two linked sets
+share some of their smallest shingles too, so these, a third of all, are first
+compared over the corpus.  Of the classes that share enough of them all shingles
+are counted, and those of which three quarters occur in other classes go on.
 
 The join of those is size-aware (Deng, Tao and Li, 2018).  Small sets are
 enumerated: two of them link exactly if they share a subset of a fixed size.
@@ -33,6 +34,8 @@ WORDS = 5
 PERCENT = 75
 PART_BYTES = 4 << 20  # of texts whose shingles a task holds at once, at about ten times the size
 TOKENS_PER_BUCKET = 1 << 19  # postings that one task counts at once, at about 100 bytes each
+LEFT_OUT = 11  # sixteenths of a set that the first comparison leaves out, below the three quarters that linked sets share
+FILTER_BITS = 1 << 27  # told to every task; with more classes than bits, more of those without a partner go on
 MOST_COMMON = 1 << 20  # common shingles told to every task, at 8 bytes each
 LARGEST_SMALL_SET = 12
 BLOCK = 4096  # members of a group that one task compares
@@ -149,19 +152,99 @@ def _read_postings(table: pa.Table):
             _unpack(joined["tokens"]), np.frombuffer(joined["counts"], dtype="<u2"))
 
 
-def _post(common: np.ndarray, buckets: int):
-    """Deal the shingles of classes to buckets: common ones by class, the others by shingle."""
+def _distinct(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The classes of a batch of texts that have shingles, with these."""
+    classes, sets = _classes(batch.column(0))
+    _, first = np.unique(classes, return_index=True)
+    first = [i for i in first.tolist() if len(sets[i])]
+    return classes[first], [sets[i] for i in first]
+
+
+def _among(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(tokens), dtype=bool)
+    return common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
+
+
+_HEADS = "bucket long, heads binary"
+
+
+def _deal_heads(common: np.ndarray, buckets: int):
+    """Deal the smallest shingles of classes to buckets: common ones by class to a second half, the others by shingle.
+
+    Each takes twelve bytes, half of them for its class, however many buckets there are.
+    """
+    def deal(batches):
+        for batch in _parts(batches, 0):
+            classes, sets = _distinct(batch)
+            heads = [s[:len(s) - LEFT_OUT * len(s) // 16] for s in sets]
+            tokens = np.concatenate(heads or [_NONE])
+            owner = np.repeat(classes.astype(np.uint64) & _TOKEN, [len(h) for h in heads])
+            by = np.where(_among(tokens, common), mix(owner) % np.uint64(buckets) + np.uint64(buckets), mix(tokens) % np.uint64(buckets))
+            order = np.argsort(by, kind="stable")
+            by = by[order].astype(np.int64)
+            packed = np.stack([owner, tokens], axis=1)[order].astype("<u8").view(np.uint8).reshape(-1, 2, 8)[:, :, :6]
+            starts = np.flatnonzero(np.diff(by, prepend=-1))
+            rows = [packed[a:b].tobytes() for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(by)])]
+            yield pa.RecordBatch.from_arrays([pa.array(by[starts]), pa.array(rows, pa.binary())], names=["bucket", "heads"])
+    return deal
+
+
+def _count_heads(buckets: int):
+    """How many of a bucket's shingles each class shares with others, if any."""
+    def count(table: pa.Table) -> pa.Table:
+        packed = np.frombuffer(b"".join(table["heads"].to_pylist()), dtype=np.uint8).reshape(-1, 2, 6)
+        wide = np.zeros((len(packed), 2, 8), dtype=np.uint8)
+        wide[:, :, :6] = packed
+        owner, tokens = wide.view("<u8")[:, :, 0].T
+        order = np.lexsort((owner, tokens))
+        owner, tokens = owner[order], tokens[order]
+        new = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])])
+        owner, tokens = owner[new], tokens[new]
+        if table["bucket"][0].as_py() < buckets:
+            same = tokens[1:] == tokens[:-1]
+            owner = owner[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
+        known, shared = np.unique(owner, return_counts=True)
+        return pa.table({"owner": pa.array(known.astype(np.int64)), "shared": pa.array(shared.astype(np.int64))})
+    return count
+
+
+def _with_shared_heads(documents: DataFrame, described: DataFrame, common: np.ndarray, total: int) -> DataFrame:
+    """``class, n_shingles`` of the documents that share enough of their smallest shingles to have a partner.
+
+    All but 11/16 of a set are compared.  What two linked sets share is 12/16 of the
+    larger one or more, so at least 1/16 of it is among the compared ones of both.
+    """
+    buckets = max(8, total * (16 - LEFT_OUT) // 16 // TOKENS_PER_BUCKET)
+    dealt = map_batches(documents.select("text"), _deal_heads(common, buckets), _HEADS)
+    shared = map_groups(dealt, "bucket", _count_heads(buckets), "owner long, shared long").groupBy("owner").agg(F.sum("shared").alias("shared"))
+    return (described.select("class", "n_shingles", F.col("class").bitwiseAND(F.lit(int(_TOKEN))).alias("owner"))
+            .join(shared, "owner").where(f"16 * shared >= {12 - LEFT_OUT} * n_shingles").select("class", "n_shingles"))
+
+
+def _class_filter(classes: DataFrame) -> np.ndarray:
+    """A bit for every remainder of a class, eight to a byte."""
+    bit = F.pmod("class", F.lit(FILTER_BITS)) + 1
+    pieces = (classes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("piece"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow())
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for piece, own in zip(pieces["piece"].to_pylist(), pieces["bits"].to_pylist()):
+        bits[piece - 1] = np.frombuffer(own, dtype=np.uint8)
+    return bits.ravel()
+
+
+def _post(common: np.ndarray, buckets: int, wanted: np.ndarray):
+    """Deal the shingles of the wanted classes to buckets: common ones by class, the others by shingle."""
     def post(batches):
         for batch in _parts(batches, 0):
-            classes, sets = _classes(batch.column(0))
-            _, first = np.unique(classes, return_index=True)
-            first = first[[len(sets[i]) > 0 for i in first]] if len(first) else first
-            sizes = np.array([len(sets[i]) for i in first], dtype=np.int64)
-            owner = np.repeat(np.arange(len(first)), sizes)
-            tokens = np.concatenate([sets[i] for i in first] or [_NONE])
-            place = np.minimum(np.searchsorted(common, tokens), max(len(common) - 1, 0))
-            known = common[place] == tokens if len(common) else np.zeros(len(tokens), dtype=bool)
-            chosen = classes[first]
+            chosen, sets = _distinct(batch)
+            bit = chosen & (FILTER_BITS - 1)
+            kept = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            chosen, sets = chosen[kept], [sets[i] for i in kept]
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            tokens = np.concatenate(sets or [_NONE])
+            known = _among(tokens, common)
             by = np.where(known, mix(chosen.astype(np.uint64))[owner], mix(tokens)) % np.uint64(buckets)
             yield _postings(by, owner, np.where(known, tokens | _COMMON, tokens), None, chosen, sizes)
     return post
@@ -297,10 +380,14 @@ def _link(table: pa.Table) -> pa.Table:
 def _candidates(documents: DataFrame, described: DataFrame) -> DataFrame:
     """``class, size, tokens, scan`` of the classes that may have a partner."""
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(8, total // TOKENS_PER_BUCKET)
     common = (described.select(F.explode("common").alias("token")).groupBy("token").count()
               .orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toArrow()["token"].to_numpy())
-    posted = map_batches(documents.select("text"), _post(np.sort(common.astype(np.uint64)), buckets), _POSTINGS)
+    common = np.sort(common.astype(np.uint64))
+    sharing = materialize(_with_shared_heads(documents, described, common, total))
+    rows, wanted = sharing.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    by_chance = (total - wanted) * min(rows, FILTER_BITS) // FILTER_BITS
+    buckets = max(8, (wanted + by_chance) // TOKENS_PER_BUCKET)
+    posted = map_batches(documents.select("text"), _post(common, buckets, _class_filter(sharing)), _POSTINGS)
     shared = map_groups(posted, "bucket", _share(buckets), _POSTINGS)
     return map_groups(shared, "bucket", _assemble, "class long, size long, tokens array<long>, scan long")
 

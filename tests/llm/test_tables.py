@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,25 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == components_by_hand(rows)
 
 
+def test_first_comparison_deals_few_bytes_to_any_number_of_buckets():
+    words = [f"w{i}" for i in range(20000)]
+    texts = pa.RecordBatch.from_arrays([pa.array([" ".join(words[i:i + 204]) for i in range(0, 19600, 200)])], names=["text"])
+    none = np.zeros(0, dtype=np.uint64)
+    for buckets in (8, 5000):
+        dealt = [row for batch in shingle_join._deal_heads(none, buckets)([texts]) for row in batch["heads"].to_pylist()]
+        assert sum(map(len, dealt)) == 98 * 63 * 12  # of 200 shingles each
+
+
+def test_texts_without_a_partner_are_left_out_early(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(60))) for i in range(200)]
+    rows += [(1000 + i, text + " end") for i, text in rows[:20]]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    described = shingle_join.map_batches(documents, shingle_join._describe, "doc_id long, class long, n_shingles long, common array<long>")
+    kept = shingle_join._with_shared_heads(documents, described, np.zeros(0, dtype=np.uint64), 12000)
+    assert kept.count() == 40
+
+
 def test_enumeration_stops_where_it_costs_more():
     assert shingle_join.size_boundary({1: (10, 5)}) == 0
     assert shingle_join.size_boundary({1: (10, 100), 2: (10, 100), 3: (10, 5)}) == 2
