@@ -135,7 +135,7 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def codec(rank_file: bytes) -> Codec:
-    """The worker's codec; it stays for the tasks that follow."""
+    """The worker's codec; a task lets go of it when its texts end, since the worker lives on for other work."""
     return Codec(rank_file)
 
 
@@ -180,11 +180,15 @@ def _convert(df: DataFrame, ranks: bytes, steps: list) -> DataFrame:
     kept = df.select(*[c for c in df.columns if c not in targets])
 
     def apply(batches):
-        for batch in small_batches(batches):
-            for source, target, convert in steps:
-                values = [value for part in _parts(batch.column(source), SLICE_CHARS)
-                          for value in convert(codec(ranks), part)]
-                batch = batch.append_column(target, pa.array(values, pa.binary()))
-            yield batch
+        try:
+            for batch in small_batches(batches):
+                for source, target, convert in steps:
+                    values = [value for part in _parts(batch.column(source), SLICE_CHARS)
+                              for value in convert(codec(ranks), part)]
+                    batch = batch.append_column(target, pa.array(values, pa.binary()))
+                yield batch
+        finally:
+            codec.cache_clear()
+            pa.default_memory_pool().release_unused()
 
     return map_batches(kept, apply, StructType([*kept.schema.fields, *(StructField(t, BinaryType()) for t in targets)]))

@@ -35,7 +35,8 @@ PERCENT = 75
 PART_BYTES = 4 << 20  # of texts whose shingles a task holds at once, at about ten times the size
 TOKENS_PER_BUCKET = 1 << 19  # postings that one task counts at once, at about 100 bytes each
 LEFT_OUT = 11  # sixteenths of a set that the first comparison leaves out, below the three quarters that linked sets share
-FILTER_BITS = 1 << 27  # told to every task; with more classes than bits, more of those without a partner go on
+FILTER_BITS = 1 << 27  # at most, told to every task; with more classes than bits, more of those without a partner go on
+BITS_PER_CLASS = 128
 MOST_COMMON = 1 << 20  # common shingles told to every task, at 8 bytes each
 LARGEST_SMALL_SET = 12
 BLOCK = 4096  # members of a group that one task compares
@@ -222,12 +223,17 @@ def _with_shared_heads(documents: DataFrame, described: DataFrame, common: np.nd
             .join(shared, "owner").where(f"16 * shared >= {12 - LEFT_OUT} * n_shingles").select("class", "n_shingles"))
 
 
-def _class_filter(classes: DataFrame) -> np.ndarray:
-    """A bit for every remainder of a class, eight to a byte."""
-    bit = F.pmod("class", F.lit(FILTER_BITS)) + 1
+def _filter_bits(classes: int) -> int:
+    """The bits of a filter for so many classes, a power of two."""
+    return min(FILTER_BITS, max(1 << 15, 1 << (BITS_PER_CLASS * classes).bit_length()))
+
+
+def _class_filter(classes: DataFrame, size: int) -> np.ndarray:
+    """A bit for every remainder of a class by ``size``, eight to a byte."""
+    bit = F.pmod("class", F.lit(size)) + 1
     pieces = (classes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow())
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
+    bits = np.zeros((size >> 15, 1 << 12), dtype=np.uint8)
     for piece, own in zip(pieces["piece"].to_pylist(), pieces["bits"].to_pylist()):
         bits[piece - 1] = np.frombuffer(own, dtype=np.uint8)
     return bits.ravel()
@@ -238,7 +244,7 @@ def _post(common: np.ndarray, buckets: int, wanted: np.ndarray):
     def post(batches):
         for batch in _parts(batches, 0):
             chosen, sets = _distinct(batch)
-            bit = chosen & (FILTER_BITS - 1)
+            bit = chosen & (8 * len(wanted) - 1)
             kept = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
             chosen, sets = chosen[kept], [sets[i] for i in kept]
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -385,9 +391,10 @@ def _candidates(documents: DataFrame, described: DataFrame) -> DataFrame:
     common = np.sort(common.astype(np.uint64))
     sharing = materialize(_with_shared_heads(documents, described, common, total))
     rows, wanted = sharing.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    by_chance = (total - wanted) * min(rows, FILTER_BITS) // FILTER_BITS
+    bits = _filter_bits(rows)
+    by_chance = (total - wanted) * min(rows, bits) // bits
     buckets = max(8, (wanted + by_chance) // TOKENS_PER_BUCKET)
-    posted = map_batches(documents.select("text"), _post(common, buckets, _class_filter(sharing)), _POSTINGS)
+    posted = map_batches(documents.select("text"), _post(common, buckets, _class_filter(sharing, bits)), _POSTINGS)
     shared = map_groups(posted, "bucket", _share(buckets), _POSTINGS)
     return map_groups(shared, "bucket", _assemble, "class long, size long, tokens array<long>, scan long")
 

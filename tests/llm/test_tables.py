@@ -83,6 +83,14 @@ def test_texts_without_a_partner_are_left_out_early(spark):
     assert kept.count() == 40
 
 
+def test_filter_of_classes_follows_their_number(spark):
+    classes = [-(2**63), -5, 3, 2**40 + 7, 2**63 - 1]
+    size = shingle_join._filter_bits(len(classes))
+    bits = np.unpackbits(shingle_join._class_filter(spark.createDataFrame([(c,) for c in classes], "class long"), size), bitorder="little")
+    assert len(bits) == size == 1 << 15 and np.flatnonzero(bits).tolist() == sorted({c % size for c in classes})
+    assert shingle_join._filter_bits(10**6) == 1 << 27 == shingle_join._filter_bits(10**9)
+
+
 def test_enumeration_stops_where_it_costs_more():
     assert shingle_join.size_boundary({1: (10, 5)}) == 0
     assert shingle_join.size_boundary({1: (10, 100), 2: (10, 100), 3: (10, 5)}) == 2
