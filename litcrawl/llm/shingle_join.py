@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets form one class from the start.  Two linked sets
 share some of their smallest shingles too, so these, a third of all, are first
-compared over the corpus.  Of the classes that share enough of them all shingles
-are counted, and those of which three quarters occur in other classes go on.
+compared over the corpus.  Most near copies already show by the eight smallest, so
+that only the others need an answer for the rest.  Of the classes that share enough
+all shingles are counted, and those of which three quarters occur in other classes go on.
 
 The join of those is size-aware (Deng, Tao and Li, 2018).  Small sets are
 enumerated: two of them link exactly if they share a subset of a fixed size.
@@ -35,8 +36,9 @@ PERCENT = 75
 PART_BYTES = 4 << 20  # of texts whose shingles a task holds at once, at about ten times the size
 TOKENS_PER_BUCKET = 1 << 19  # postings that one task counts at once, at about 100 bytes each
 LEFT_OUT = 11  # sixteenths of a set that the first comparison leaves out, below the three quarters that linked sets share
+SMALLEST = 8  # shingles of each set that are compared before the others
 FILTER_BITS = 1 << 27  # at most, told to every task; with more classes than bits, more of those without a partner go on
-BITS_PER_CLASS = 128
+BITS_PER_CLASS = 64
 MOST_COMMON = 1 << 20  # common shingles told to every task, at 8 bytes each
 LARGEST_SMALL_SET = 12
 BLOCK = 4096  # members of a group that one task compares
@@ -95,7 +97,7 @@ def _parts(batches, column: int):
 
 
 def _describe(batches):
-    """Class and set size of every document; the first row of each part of a batch also lists its common shingles."""
+    """Class, set size and smallest shingles of every document; the first row of each part of a batch also lists its common ones."""
     for batch in _parts(batches, 1):
         classes, sets = _classes(batch.column(1))
         _, first = np.unique(classes, return_index=True)
@@ -103,8 +105,9 @@ def _describe(batches):
         common = tokens[counts >= max(8, len(first) // 100)].astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(classes), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([common if i == 0 else None for i in range(len(sets))], pa.list_(pa.int64()))],
-            names=["doc_id", "class", "n_shingles", "common"])
+             pa.array([common if i == 0 else None for i in range(len(sets))], pa.list_(pa.int64())),
+             pa.array([s[:SMALLEST].astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+            names=["doc_id", "class", "n_shingles", "common", "smallest"])
 
 
 _NONE = np.zeros(0, dtype=np.uint64)
@@ -168,26 +171,55 @@ def _among(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 _HEADS = "bucket long, heads binary"
+_SETTLED = _TOKEN
 
 
-def _deal_heads(common: np.ndarray, buckets: int):
+def _dealt(by: np.ndarray, owner: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket, with twelve bytes for each shingle, half of them for its class."""
+    order = np.argsort(by, kind="stable")
+    by = by[order].astype(np.int64)
+    packed = np.stack([owner, tokens], axis=1)[order].astype("<u8").view(np.uint8).reshape(-1, 2, 8)[:, :, :6]
+    starts = np.flatnonzero(np.diff(by, prepend=-1))
+    rows = [packed[a:b].tobytes() for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(by)])]
+    return pa.RecordBatch.from_arrays([pa.array(by[starts]), pa.array(rows, pa.binary())], names=["bucket", "heads"])
+
+
+def _deal_smallest(common: np.ndarray, buckets: int):
+    """Deal the few smallest shingles of classes to buckets by shingle, without common ones."""
+    def deal(batches):
+        for batch in batches:
+            smallest = batch.column(1)
+            owner = np.repeat(batch.column(0).to_numpy().astype(np.uint64) & _TOKEN, smallest.value_lengths().to_numpy())
+            tokens = smallest.flatten().to_numpy().astype(np.uint64)
+            rare = ~_among(tokens, common)
+            yield _dealt(mix(tokens[rare]) % np.uint64(buckets), owner[rare], tokens[rare])
+    return deal
+
+
+def _marked(classes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which classes have their bit set; see :func:`_class_filter`."""
+    bit = classes & (8 * len(bits) - 1)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _deal_heads(common: np.ndarray, buckets: int, settled: np.ndarray | None = None):
     """Deal the smallest shingles of classes to buckets: common ones by class to a second half, the others by shingle.
 
-    Each takes twelve bytes, half of them for its class, however many buckets there are.
+    Classes in the filter ``settled`` need no answer, so they all go by the name ``_SETTLED``.
     """
     def deal(batches):
         for batch in _parts(batches, 0):
             classes, sets = _distinct(batch)
             heads = [s[:len(s) - LEFT_OUT * len(s) // 16] for s in sets]
             tokens = np.concatenate(heads or [_NONE])
-            owner = np.repeat(classes.astype(np.uint64) & _TOKEN, [len(h) for h in heads])
-            by = np.where(_among(tokens, common), mix(owner) % np.uint64(buckets) + np.uint64(buckets), mix(tokens) % np.uint64(buckets))
-            order = np.argsort(by, kind="stable")
-            by = by[order].astype(np.int64)
-            packed = np.stack([owner, tokens], axis=1)[order].astype("<u8").view(np.uint8).reshape(-1, 2, 8)[:, :, :6]
-            starts = np.flatnonzero(np.diff(by, prepend=-1))
-            rows = [packed[a:b].tobytes() for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(by)])]
-            yield pa.RecordBatch.from_arrays([pa.array(by[starts]), pa.array(rows, pa.binary())], names=["bucket", "heads"])
+            names = classes.astype(np.uint64) & _TOKEN
+            if settled is not None:
+                names[_marked(classes, settled)] = _SETTLED
+            owner = np.repeat(names, [len(h) for h in heads])
+            known = _among(tokens, common)
+            by = np.where(known, mix(owner) % np.uint64(buckets) + np.uint64(buckets), mix(tokens) % np.uint64(buckets))
+            asked = ~known | (owner != _SETTLED)
+            yield _dealt(by[asked], owner[asked], tokens[asked])
     return deal
 
 
@@ -205,22 +237,39 @@ def _count_heads(buckets: int):
         if table["bucket"][0].as_py() < buckets:
             same = tokens[1:] == tokens[:-1]
             owner = owner[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-        known, shared = np.unique(owner, return_counts=True)
+        known, shared = np.unique(owner[owner != _SETTLED], return_counts=True)
         return pa.table({"owner": pa.array(known.astype(np.int64)), "shared": pa.array(shared.astype(np.int64))})
     return count
 
 
-def _with_shared_heads(documents: DataFrame, described: DataFrame, common: np.ndarray, total: int) -> DataFrame:
+def _with_shared_smallest(described: DataFrame, common: np.ndarray) -> DataFrame:
+    """``class, n_shingles`` of the documents that share two or more of their few smallest shingles."""
+    buckets = max(8, SMALLEST * described.count() // TOKENS_PER_BUCKET)
+    dealt = map_batches(described.select("class", "smallest"), _deal_smallest(common, buckets), _HEADS)
+    return _owners(described, map_groups(dealt, "bucket", _count_heads(buckets), _SHARED), "shared >= 2")
+
+
+_SHARED = "owner long, shared long"
+
+
+def _owners(described: DataFrame, counts: DataFrame, condition: str) -> DataFrame:
+    """``class, n_shingles`` of the documents whose counts add up to what the condition asks for."""
+    shared = counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    return (described.select("class", "n_shingles", F.col("class").bitwiseAND(F.lit(int(_TOKEN))).alias("owner"))
+            .join(shared, "owner").where(condition).select("class", "n_shingles"))
+
+
+def _with_shared_heads(documents: DataFrame, described: DataFrame, common: np.ndarray, total: int,
+                       settled: np.ndarray | None = None) -> DataFrame:
     """``class, n_shingles`` of the documents that share enough of their smallest shingles to have a partner.
 
     All but 11/16 of a set are compared.  What two linked sets share is 12/16 of the
     larger one or more, so at least 1/16 of it is among the compared ones of both.
+    Classes in the filter ``settled`` are compared with, but not returned.
     """
     buckets = max(8, total * (16 - LEFT_OUT) // 16 // TOKENS_PER_BUCKET)
-    dealt = map_batches(documents.select("text"), _deal_heads(common, buckets), _HEADS)
-    shared = map_groups(dealt, "bucket", _count_heads(buckets), "owner long, shared long").groupBy("owner").agg(F.sum("shared").alias("shared"))
-    return (described.select("class", "n_shingles", F.col("class").bitwiseAND(F.lit(int(_TOKEN))).alias("owner"))
-            .join(shared, "owner").where(f"16 * shared >= {12 - LEFT_OUT} * n_shingles").select("class", "n_shingles"))
+    dealt = map_batches(documents.select("text"), _deal_heads(common, buckets, settled), _HEADS)
+    return _owners(described, map_groups(dealt, "bucket", _count_heads(buckets), _SHARED), f"16 * shared >= {12 - LEFT_OUT} * n_shingles")
 
 
 def _filter_bits(classes: int) -> int:
@@ -244,8 +293,7 @@ def _post(common: np.ndarray, buckets: int, wanted: np.ndarray):
     def post(batches):
         for batch in _parts(batches, 0):
             chosen, sets = _distinct(batch)
-            bit = chosen & (8 * len(wanted) - 1)
-            kept = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            kept = np.flatnonzero(_marked(chosen, wanted))
             chosen, sets = chosen[kept], [sets[i] for i in kept]
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             owner = np.repeat(np.arange(len(sets)), sizes)
@@ -389,9 +437,12 @@ def _candidates(documents: DataFrame, described: DataFrame) -> DataFrame:
     common = (described.select(F.explode("common").alias("token")).groupBy("token").count()
               .orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toArrow()["token"].to_numpy())
     common = np.sort(common.astype(np.uint64))
-    sharing = materialize(_with_shared_heads(documents, described, common, total))
+    # One size for both filters: a class that only looks settled then looks wanted too.
+    bits = _filter_bits(described.count())
+    near = materialize(_with_shared_smallest(described, common))
+    settled = _class_filter(near, bits)
+    sharing = near.unionByName(materialize(_with_shared_heads(documents, described, common, total, settled)))
     rows, wanted = sharing.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    bits = _filter_bits(rows)
     by_chance = (total - wanted) * min(rows, bits) // bits
     buckets = max(8, (wanted + by_chance) // TOKENS_PER_BUCKET)
     posted = map_batches(documents.select("text"), _post(common, buckets, _class_filter(sharing, bits)), _POSTINGS)
@@ -457,11 +508,11 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     gives an empty result.
     """
     described = materialize(map_batches(documents.select("doc_id", "text"), _describe,
-                                        "doc_id long, class long, n_shingles long, common array<long>"))
+                                        "doc_id long, class long, n_shingles long, common array<long>, smallest array<long>"))
     candidates = materialize(_candidates(documents, described))
     buckets = max(8, candidates.count() // BLOCK * 4)
     parts = edge_components(_links(_grouped(candidates), buckets), materialize)
-    placed = (described.drop("common").join(parts.withColumnRenamed("node", "class"), "class", "left")
+    placed = (described.drop("common", "smallest").join(parts.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("part", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))))
     smallest = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "part", "left").select(

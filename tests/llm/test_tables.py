@@ -83,12 +83,29 @@ def test_texts_without_a_partner_are_left_out_early(spark):
     assert kept.count() == 40
 
 
+def test_near_copies_answer_for_few_shingles():
+    words = [f"w{i}" for i in range(5000)]
+    texts = pa.RecordBatch.from_arrays([pa.array([" ".join(words), " ".join(words[:-1])])], names=["text"])
+    classes, _ = shingle_join._distinct(texts)
+    none, every = np.zeros(0, dtype=np.uint64), np.full(1 << 12, 255, dtype=np.uint8)
+    described = next(shingle_join._describe(iter([pa.record_batch({"doc_id": [1, 2], "text": texts["text"]})])))
+
+    def answers(dealt):
+        return [row for batch in dealt for i in range(len(batch))
+                for row in shingle_join._count_heads(500)(pa.table(batch.slice(i, 1).to_pydict())).to_pylist()]
+
+    few = answers(shingle_join._deal_smallest(none, 500)([described.select(["class", "smallest"])]))
+    assert len(classes) == 2 and 4 <= len(few) <= 16
+    assert len(answers(shingle_join._deal_heads(none, 500)([texts]))) > 900
+    assert not answers(shingle_join._deal_heads(none, 500, every)([texts]))
+
+
 def test_filter_of_classes_follows_their_number(spark):
     classes = [-(2**63), -5, 3, 2**40 + 7, 2**63 - 1]
     size = shingle_join._filter_bits(len(classes))
     bits = np.unpackbits(shingle_join._class_filter(spark.createDataFrame([(c,) for c in classes], "class long"), size), bitorder="little")
     assert len(bits) == size == 1 << 15 and np.flatnonzero(bits).tolist() == sorted({c % size for c in classes})
-    assert shingle_join._filter_bits(10**6) == 1 << 27 == shingle_join._filter_bits(10**9)
+    assert shingle_join._filter_bits(10**7) == 1 << 27 == shingle_join._filter_bits(10**9)
 
 
 def test_enumeration_stops_where_it_costs_more():
